@@ -6,6 +6,9 @@ generation and is pushed through the plan like any other column.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,16 +52,39 @@ def search_terms(text) -> Column:
     return F.transform(
         raw,
         lambda w: F.when(
-            w.rlike(r'^".*"$') & (F.length(w) >= 2), w.substr(F.lit(2), F.length(w) - F.lit(2))
+            w.rlike(r'(?s)^".*"$') & (F.length(w) >= 2), w.substr(F.lit(2), F.length(w) - F.lit(2))
         ).otherwise(w),
     )
 
 
+def parse_search_terms(text: str | None) -> list[str]:
+    """The terms of a literal search text, as ``search_terms`` finds them."""
+    words = re.findall(TERM_PATTERN, (text or "").lower())
+    return [w[1:-1] if len(w) >= 2 and w.startswith('"') and w.endswith('"') else w for w in words]
+
+
 def matches_terms(haystack: Column, terms: Column) -> Column:
-    """True when every term occurs in the haystack as a literal substring."""
+    """True when every term of an array column occurs in the haystack."""
     return F.forall(terms, lambda term: F.instr(haystack, term) > 0)
 
 
+def matches_literal_terms(haystack: Column, terms: list[str]) -> Column:
+    """Every literal term occurs in the haystack: plain, code-generated ``instr`` tests."""
+    tests = [F.instr(haystack, F.lit(t)) > 0 for t in terms if t != ""]
+    return reduce(lambda a, b: a & b, tests, F.lit(True))
+
+
+def term_slots(terms: Column, slots: int) -> list[Column]:
+    """Spread a term array over ``slots`` columns, NULL where a request has fewer."""
+    return [F.try_element_at(terms, F.lit(i + 1)) for i in range(slots)]
+
+
+def matches_term_slots(haystack: Column, slots: list[Column]) -> Column:
+    """Every non-NULL slot occurs in the haystack (no lambda, so it compiles to code)."""
+    tests = [slot.isNull() | (F.instr(haystack, slot) > 0) for slot in slots]
+    return reduce(lambda a, b: a & b, tests, F.lit(True))
+
+
 def is_number_cell(cell: Column) -> Column:
     return cell.rlike(NUMBER_PATTERN)
 
