@@ -90,6 +90,9 @@ def replay(
 
     ``carry`` names log columns copied into the outcome rows.
     """
+    # The log is read once per operation below; computing it once keeps the
+    # later plans small and lets a lost executor resume from here.
+    log = materialize(log.select("seq", "op", "accepted", "target_id", "match_email", *TEXT, *[c for c in carry if c != "op"]))
     if buckets is None:
         buckets = SeqBuckets.of(log, "seq")
     acc = log.filter(F.col("accepted"))
