@@ -133,3 +133,67 @@ def listing_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Footer figures for every listing request."""
     requests = load(spark, tables_dir, "listing_requests")
     return LR.listing_request_counts(requests, _rows_by_listing(spark, tables_dir))
+
+
+# Reference SQL (standard SQL over tables registered as views under their
+# names) stating what some of the jobs above return; used by the tests.
+
+_PROFILE_CELLS_SQL = """SELECT employee_id, coalesce(employee_username, '') AS employee_username,
+  coalesce(employee_email, '') AS employee_email, coalesce(employee_pan, '') AS employee_pan FROM profiles"""
+
+_JOB_CELLS_SQL = """SELECT id, coalesce(job_id, '') AS job_id, coalesce(job_description, '') AS job_description,
+  coalesce(job_status, '') AS job_status, coalesce(contact_person_details, '') AS contact_person_details FROM jobs"""
+
+_NUMBER = "'-?[0-9]+([.][0-9]+)?'"
+
+PROFILE_DISPLAY_ROWS_SQL = _PROFILE_CELLS_SQL
+
+JOB_DISPLAY_ROWS_SQL = _JOB_CELLS_SQL
+
+PROFILE_LANDING_PAGE_SQL = f"""SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY lower(employee_username), employee_id) AS position, *
+  FROM ({_PROFILE_CELLS_SQL}) c) WHERE position <= 6"""
+
+
+def _auto_numbering_sql(cells_sql: str, column: str, key: str, limit: int | None) -> str:
+    """Listing numbered by one column ascending, type auto, ties by key."""
+    where = f" WHERE position <= {limit}" if limit else ""
+    return f"""WITH c AS ({cells_sql}),
+t AS (SELECT coalesce(bool_and({column} = '' OR regexp_full_match({column}, {_NUMBER})), true) AS num FROM c)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY
+      CASE WHEN t.num AND regexp_full_match(c.{column}, {_NUMBER}) THEN CAST(c.{column} AS DOUBLE) END NULLS FIRST,
+      CASE WHEN NOT t.num THEN lower(c.{column}) END NULLS FIRST,
+      c.{key} NULLS LAST) AS position, c.*
+  FROM c, t){where}"""
+
+
+JOB_LANDING_PAGE_SQL = _auto_numbering_sql(_JOB_CELLS_SQL, "job_id", "id", 6)
+JOB_LISTING_PAGE_SQL = JOB_LANDING_PAGE_SQL
+PROFILE_LISTING_PAGE_SQL = _auto_numbering_sql(_PROFILE_CELLS_SQL, "employee_username", "employee_id", 6)
+JOB_SORTED_NUMBERING_SQL = _auto_numbering_sql(_JOB_CELLS_SQL, "job_id", "id", None)
+PROFILE_SORTED_NUMBERING_SQL = _auto_numbering_sql(_PROFILE_CELLS_SQL, "employee_username", "employee_id", None)
+
+
+def _sort_types_sql(cells_sql: str, columns: list[str]) -> str:
+    parts = [
+        f"""SELECT '{c}' AS column_name, CASE WHEN coalesce(bool_and({c} = '' OR regexp_full_match({c}, {_NUMBER})), true)
+  THEN 'number' ELSE 'text' END AS sort_type FROM ({cells_sql}) c"""
+        for c in columns
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_SORT_TYPES_SQL = _sort_types_sql(_PROFILE_CELLS_SQL, list(L.PROFILE_LISTING.cells))
+JOB_SORT_TYPES_SQL = _sort_types_sql(_JOB_CELLS_SQL, list(L.JOB_LISTING.cells))
+
+LISTING_COUNTS_SQL = """SELECT count(*) AS total_rows, count(*) AS filtered_rows,
+  CASE WHEN count(*) > 0 THEN 1 ELSE 0 END AS first_row, least(count(*), 6) AS last_row,
+  CAST(ceil(count(*) / 6.0) AS BIGINT) AS page_count FROM profiles"""
+
+PROFILE_SEARCH_MATCHES_SQL = f"""SELECT * FROM ({_PROFILE_CELLS_SQL}) c
+WHERE contains(lower(employee_username || '  ' || employee_email || '  ' || employee_pan), '{DEFAULT_PROFILE_SEARCH}')"""
+
+JOB_SEARCH_MATCHES_SQL = f"""SELECT * FROM ({_JOB_CELLS_SQL}) c
+WHERE contains(lower(job_id || '  ' || job_description || '  ' || job_status || '  ' || contact_person_details),
+  '{DEFAULT_JOB_SEARCH}')"""

@@ -31,3 +31,18 @@ def email_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_email_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses held by more than one profile."""
     return LK.shared_emails(load(spark, tables_dir, "profiles"))
+
+
+# Reference SQL over the tables registered as views; used by the tests.
+
+EMAIL_LOOKUP_SINGLE_SQL = f"""SELECT * FROM profiles WHERE lower(employee_email) = lower('{DEFAULT_LOOKUP_EMAIL}')"""
+
+EMAIL_LOOKUP_REQUESTS_SQL = """SELECT l.request_id, p.employee_id
+FROM lookups l JOIN profiles p ON lower(l.key_email) = lower(p.employee_email)"""
+
+EMAIL_LOOKUP_MISSES_SQL = """SELECT request_id, key_email FROM lookups l
+WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE lower(p.employee_email) = lower(l.key_email))"""
+
+SHARED_EMAIL_REPORT_SQL = """SELECT lower(employee_email) AS email_key, count(*) AS profile_count,
+  min(employee_id) AS min_employee_id, max(employee_id) AS max_employee_id
+FROM profiles WHERE employee_email IS NOT NULL GROUP BY lower(employee_email) HAVING count(*) >= 2"""

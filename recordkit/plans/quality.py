@@ -26,3 +26,11 @@ def profile_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of profiles whose name and address are nearly the same."""
     return Q.near_duplicates(load(spark, tables_dir, "profiles"))
+
+
+# Reference SQL over the tables registered as views; used by the tests.
+# (The exact counts; the job's counts are exact as well.)
+
+HOT_EMAIL_ESTIMATE_SQL = """SELECT lower(key_email) AS email_key, CAST(count(*) AS DOUBLE) AS est_requests
+FROM changes WHERE key_email IS NOT NULL GROUP BY lower(key_email)
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM changes)"""

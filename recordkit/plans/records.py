@@ -35,3 +35,22 @@ def legacy_profile_upgrade(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per change: over-long payload columns (errors) and an off-list marital status (warnings)."""
     return load(spark, tables_dir, "changes").select("seq", length_errors().alias("errors"), marital_warnings().alias("warnings"))
+
+
+# Reference SQL over the tables registered as views; used by the tests.
+
+_LEGACY_COLUMNS = ["employee_id", "employee_username", "employee_email", "employee_exp", "employee_skills", "employee_phone", "exported_by"]
+_ADDED = ", ".join(f"CAST(NULL AS VARCHAR) AS {f.name}" for f in PROFILE_SCHEMA.fields if f.name not in _LEGACY_COLUMNS)
+
+LEGACY_PROFILE_UPGRADE_SQL = f"""SELECT {", ".join(_LEGACY_COLUMNS)}, {_ADDED} FROM legacy_profiles"""
+
+_ERROR_ITEMS = ", ".join(
+    f"CASE WHEN length({f.name}) > 255 THEN '{f.name}' END" for f in PROFILE_SCHEMA.fields if f.name != "employee_id"
+)
+
+PAYLOAD_VALIDATION_REPORT_SQL = f"""SELECT seq,
+  list_filter([{_ERROR_ITEMS}], lambda x: x IS NOT NULL) AS errors,
+  CASE WHEN employee_maritalStatus IS NOT NULL
+        AND employee_maritalStatus NOT IN ('Single', 'Married', 'Single Mother', 'Single Father')
+    THEN ['employee_maritalStatus'] ELSE CAST([] AS VARCHAR[]) END AS warnings
+FROM changes"""

@@ -22,7 +22,11 @@ from recordkit.sources.tables import load, write_table
 from recordkit.workspace import new_location
 
 TEXT = PROFILE_TEXT_COLUMNS
-ORDER = [F.col("received_at").asc_nulls_first(), F.col("body_id").asc()]
+
+
+def arrival_order():
+    """Requests apply by time received, then log-line id."""
+    return [F.col("received_at").asc_nulls_first(), F.col("body_id").asc()]
 
 
 def decoded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +87,7 @@ def run_save_ingest(spark: SparkSession, tables_dir: str, high_water: int | None
         checked.filter(F.col("reason").isNotNull()).select("body_id", "received_at", "body", "reason"),
         new_location(spark, "save-quarantine"),
     )
-    accepted = assign_ids(checked.filter(F.col("reason").isNull()).select("body_id", "received_at", *TEXT), hw, ORDER)
+    accepted = assign_ids(checked.filter(F.col("reason").isNull()).select("body_id", "received_at", *TEXT), hw, arrival_order())
     table_path = write_table(
         profiles.select(*PROFILE_COLUMNS).unionByName(accepted.select(*PROFILE_COLUMNS)), new_location(spark, "profiles")
     )
@@ -132,3 +136,10 @@ def delete_requests_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = write_table(table, new_location(spark, "profiles"))
     write_table(rows_per_email(profiles, deletes, "path_value", "body_id"), new_location(spark, "delete-report"))
     return spark.read.schema(PROFILE_SCHEMA).parquet(path)
+
+
+# Reference SQL over the tables registered as views; used by the tests.
+
+DELETE_REQUESTS_APPLY_SQL = """SELECT * FROM profiles p WHERE NOT EXISTS (
+  SELECT 1 FROM request_bodies r
+  WHERE r.endpoint = 'delete-profile' AND lower(r.path_value) = lower(p.employee_email))"""
