@@ -18,3 +18,8 @@ def marital_warnings(column: str = "employee_maritalStatus") -> Column:
     """[column] when a non-NULL status is not exactly one of the form's options."""
     off_list = F.col(column).isNotNull() & ~F.col(column).isin(*MARITAL_STATUSES)
     return F.when(off_list, F.array(F.lit(column))).otherwise(F.array().cast("array<string>"))
+
+
+def check_profiles(df):
+    """Add ``errors`` (over-long columns) and ``warnings`` (off-list marital status)."""
+    return df.withColumn("errors", length_errors()).withColumn("warnings", marital_warnings())

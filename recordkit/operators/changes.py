@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recordkit.functions.text import too_long
 from recordkit.operators.ranking import number_rows
+from recordkit.operators.replay import replay
 from recordkit.schemas import (
     CHANGE_OPS,
     FORM_FIELDS,
@@ -147,3 +148,13 @@ def normalise_forms(forms: DataFrame) -> DataFrame:
         *TEXT,
         "submission_id",
     )
+
+
+def apply_changes(profiles: DataFrame, changes: DataFrame, high_water: int):
+    """The table after an ordered change log, as one change at a time in seq order."""
+    return replay(profiles, normalise_changes(changes), high_water).table
+
+
+def change_outcomes(profiles: DataFrame, changes: DataFrame, high_water: int) -> DataFrame:
+    """One row per change: seq, op, status, ok, rows_affected."""
+    return replay(profiles, normalise_changes(changes), high_water).outcomes

@@ -60,6 +60,16 @@ def display_rows(df: DataFrame, listing: Listing) -> DataFrame:
     return df.select(listing.key, *[display_cell(c).alias(c) for c in listing.cells])
 
 
+def profile_listing(profiles: DataFrame) -> DataFrame:
+    """Username, e-mail and PAN as display text, with the key kept to break ties."""
+    return display_rows(profiles, PROFILE_LISTING)
+
+
+def job_listing(jobs: DataFrame) -> DataFrame:
+    """Job id, description, status and contact as display text, with the key kept."""
+    return display_rows(jobs, JOB_LISTING)
+
+
 def append_rows(rows: DataFrame, extra: DataFrame) -> DataFrame:
     """Add rows before search and sort, keeping duplicates; missing columns are NULL."""
     return rows.unionByName(extra, allowMissingColumns=True)

@@ -17,7 +17,7 @@ from recordkit.operators.changes import any_too_long, normalise_requests, sequen
 from recordkit.operators.mutations import assign_ids, delete_by_email, latest_per_key, replace_rows, rows_per_email
 from recordkit.operators.replay import Replay, default_high_water, replay
 from recordkit.schemas import PROFILE_COLUMNS, PROFILE_KEY, PROFILE_SCHEMA, PROFILE_TEXT_COLUMNS
-from recordkit.sources.json_records import decode_profile_json
+from recordkit.sources.json_records import decode_profiles_json
 from recordkit.sources.tables import load, write_table
 from recordkit.workspace import new_location
 
@@ -30,7 +30,7 @@ def arrival_order():
 
 
 def decoded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_profile_json(load(spark, tables_dir, "request_bodies"))
+    return decode_profiles_json(load(spark, tables_dir, "request_bodies"))
 
 
 def request_body_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def _type_of(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, _path(key), "variant"))
 
 
-def decode_profile_json(df: DataFrame, column: str = "body") -> DataFrame:
+def decode_profiles_json(df: DataFrame, column: str = "body") -> DataFrame:
     """Add employee_id, the 16 profile columns and ``malformed`` decoded from a JSON column."""
     v = F.try_parse_json(F.col(column))
     nested = reduce(

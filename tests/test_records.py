@@ -12,7 +12,7 @@ from recordkit.operators.mutations import edit_by_email
 from recordkit.plans import records, requests
 from recordkit.schemas import EDIT_SCHEMA, LOOKUP_SCHEMA, PROFILE_COLUMNS, PROFILE_SCHEMA
 from recordkit.sources.evolve import evolve_schema
-from recordkit.sources.json_records import decode_profile_json, profile_json
+from recordkit.sources.json_records import decode_profiles_json, profile_json
 from tests.test_replay import base_table
 
 # Request bodies made up for the test, including broken ones.
@@ -33,7 +33,7 @@ BODIES = [
 
 def decoded(spark):
     df = spark.createDataFrame(BODIES, "body_id bigint, body string")
-    return {r["body_id"]: r.asDict() for r in decode_profile_json(df).collect()}
+    return {r["body_id"]: r.asDict() for r in decode_profiles_json(df).collect()}
 
 
 def test_decode_rules(spark):
