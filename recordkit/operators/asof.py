@@ -13,6 +13,7 @@ one key, and no pairs of rows are formed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Cuts of the seq axis: bucket = (seq - origin) div width; -1 below origin."""
+    """Cuts of the seq axis: bucket = (seq - origin) div width.
+
+    Seqs below the origin fall in bucket -1 and NULL seqs in bucket -2, so
+    bucket order follows seq order with NULL first.
+    """
 
     origin: int
     width: int
@@ -42,8 +47,11 @@ class SeqBuckets:
 
     def bucket(self, seq: str):
         s = F.col(seq)
-        return F.when(s < F.lit(self.origin), F.lit(-1)).otherwise(
-            F.expr(f"(`{seq}` - {self.origin}) div {self.width}")
+        return (
+            F.when(s.isNull(), F.lit(-2))
+            .when(s < F.lit(self.origin), F.lit(-1))
+            .otherwise(F.expr(f"(`{seq}` - {self.origin}) div {self.width}"))
+            .cast("long")
         )
 
 
@@ -53,6 +61,7 @@ _BMIN = "_na_bmin"
 _LATER = "_na_later"
 _HAS_LEFT = "_na_left"
 _TAG = "_na_tag"
+_S = "_na_s"
 _NEXT = "_na_next"
 
 
@@ -67,40 +76,42 @@ def next_after(
 ) -> DataFrame:
     """Add ``out`` to ``left``: the least ``right_seq`` > ``left_seq`` with equal keys.
 
-    Rows whose keys hold NULL get NULL.  ``(keys, left_seq)`` must be unique
-    among left rows at or after ``buckets.origin``.
+    Rows whose keys hold NULL get NULL.  Events are expected at or after
+    ``buckets.origin``; left rows before it (rows that existed before the
+    log) only look across buckets, so a hot key's old rows never meet in one
+    window.
     """
     lb = left.withColumn(_B, buckets.bucket(left_seq))
-    r = right.select(*keys, F.col(right_seq).alias(_RS)).withColumn(_B, buckets.bucket(_RS))
-    join_keys = keys + [_B]
-
-    # Events pre-aggregated to one row per (key, bucket).
-    r_min = r.groupBy(*join_keys).agg(F.min(_RS).alias(_BMIN))
-    left_buckets = lb.select(*join_keys).distinct().withColumn(_HAS_LEFT, F.lit(True))
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    r = right.select(*keys, F.col(right_seq).alias(_RS)).filter(known).withColumn(_B, buckets.bucket(_RS))
+    jk = keys + [_B]
+
+    # Across buckets: the least event of every strictly later bucket.
+    r_min = r.groupBy(*jk).agg(F.min(_RS).alias(_BMIN)).withColumn(_HAS_LEFT, F.lit(False))
+    left_marks = lb.select(*jk).withColumn(_BMIN, F.lit(None).cast("long")).withColumn(_HAS_LEFT, F.lit(True))
+    per_bucket = left_marks.unionByName(r_min).groupBy(*jk).agg(
+        F.min(_BMIN).alias(_BMIN), F.max(_HAS_LEFT).alias(_HAS_LEFT)
+    )
     later_w = Window.partitionBy(*keys).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
     later = (
-        left_buckets.join(r_min, join_keys, "full")
-        .withColumn(_LATER, F.min(_BMIN).over(later_w))
-        .filter(F.col(_HAS_LEFT))
-        .select(*join_keys, _LATER)
+        per_bucket.withColumn(_LATER, F.min(_BMIN).over(later_w)).filter(F.col(_HAS_LEFT)).select(*jk, _LATER)
     )
 
     # Within a bucket: events sort before left rows of equal seq (strictly after).
-    probes = lb.select(*join_keys, F.col(left_seq).alias(_RS)).join(r_min.select(*join_keys), join_keys, "left_semi")
-    events = r.join(left_buckets.select(*join_keys), join_keys, "left_semi")
-    within_w = Window.partitionBy(*join_keys).orderBy(_RS, _TAG).rowsBetween(1, Window.unboundedFollowing)
-    within = (
-        probes.withColumn(_TAG, F.lit(1))
-        .withColumn(_NEXT, F.lit(None).cast("long"))
-        .unionByName(events.withColumn(_TAG, F.lit(0)).withColumn(_NEXT, F.col(_RS)))
+    inside = lb.filter(F.col(_B) >= 0).withColumn(_S, F.col(left_seq)).withColumn(_TAG, F.lit(1))
+    events = r.filter(F.col(_B) >= 0).select(*jk, F.col(_RS).alias(_S), F.col(_RS).alias(_NEXT), F.lit(0).alias(_TAG))
+    within_w = Window.partitionBy(*jk).orderBy(_S, _TAG).rowsBetween(1, Window.unboundedFollowing)
+    answered = (
+        inside.withColumn(_NEXT, F.lit(None).cast("long"))
+        .unionByName(events, allowMissingColumns=True)
         .withColumn(_NEXT, F.min(_NEXT).over(within_w))
         .filter(F.col(_TAG) == 1)
-        .select(*keys, F.col(_RS).alias(left_seq), _NEXT)
+        .drop(_S, _TAG)
     )
-
+    before = lb.filter(F.col(_B) < 0).withColumn(_NEXT, F.lit(None).cast("long"))
     return (
-        lb.join(within, keys + [left_seq], "left")
-        .join(later, join_keys, "left")
+        answered.unionByName(before)
+        .join(later, jk, "left")
         .withColumn(out, F.coalesce(F.col(_NEXT), F.col(_LATER)))
         .drop(_B, _NEXT, _LATER)
     )

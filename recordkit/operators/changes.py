@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordkit.functions.text import too_long
-from recordkit.operators.ranking import number_rows
+from recordkit.operators.ranking import number_by_buckets
 from recordkit.operators.replay import replay
 from recordkit.schemas import (
     CHANGE_OPS,
@@ -88,7 +88,8 @@ def sequence_requests(decoded: DataFrame) -> DataFrame:
     Repeated log lines are exact copies, so any one of them stands for all.
     """
     distinct = decoded.dropDuplicates(["body_id"])
-    return number_rows(distinct, [F.col("received_at").asc_nulls_first(), F.col("body_id").asc()], out="seq")
+    order = [F.col("received_at").asc_nulls_first(), F.col("body_id").asc()]
+    return number_by_buckets(distinct, order, F.unix_micros("received_at"), out="seq")
 
 
 def normalise_requests(sequenced: DataFrame) -> DataFrame:
@@ -135,9 +136,8 @@ def normalise_forms(forms: DataFrame) -> DataFrame:
     Any value over the column width rejects the submission.
     """
     profiles = form_to_profile(forms)
-    sequenced = number_rows(
-        profiles, [F.col("submitted_at").asc_nulls_first(), F.col("submission_id").asc()], out="seq"
-    )
+    order = [F.col("submitted_at").asc_nulls_first(), F.col("submission_id").asc()]
+    sequenced = number_by_buckets(profiles, order, F.unix_micros("submitted_at"), out="seq")
     op = F.when(F.col(PROFILE_KEY).isNull(), F.lit("insert")).otherwise(F.lit("update"))
     return sequenced.select(
         "seq",

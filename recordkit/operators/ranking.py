@@ -69,3 +69,36 @@ def number_rows(
         .withColumn(out, F.col(out) - F.col(_FIRST) + F.lit(1))
         .drop(_FIRST)
     )
+
+
+def number_by_buckets(
+    df: DataFrame,
+    order: list[Column],
+    bucket_source: Column,
+    out: str = "position",
+    buckets=None,
+) -> DataFrame:
+    """1-based position in ``order`` when ``order`` starts with a numeric key.
+
+    ``bucket_source`` is that key as a number (a seq, or a timestamp in
+    microseconds).  Rows are cut into about sqrt(n) ranges of it; each range
+    is numbered by a window of its own, and each range's first number comes
+    from a running sum over the per-range counts, a table with one row per
+    range, so its size is known before it is broadcast.  Everything is
+    deterministic, so nothing needs to be materialized first.
+    """
+    from recordkit.operators.asof import SeqBuckets
+
+    src = df.withColumn("_ob_v", bucket_source)
+    if buckets is None:
+        buckets = SeqBuckets.of(src, "_ob_v")
+    bucketed = src.withColumn("_ob_b", buckets.bucket("_ob_v"))
+    counts = bucketed.groupBy("_ob_b").agg(F.count(F.lit(1)).alias(_CNT))
+    before = Window.orderBy("_ob_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_ob_b", F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF))
+    inside = Window.partitionBy("_ob_b").orderBy(*order)
+    return (
+        bucketed.join(F.broadcast(offsets), "_ob_b")
+        .withColumn(out, F.col(_OFF) + F.row_number().over(inside))
+        .drop("_ob_v", "_ob_b", _OFF)
+    )

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from recordkit.functions.text import email_key
 from recordkit.operators.asof import SeqBuckets, next_after
-from recordkit.operators.ranking import number_rows
+from recordkit.operators.ranking import number_by_buckets
 from recordkit.schemas import PROFILE_KEY, PROFILE_TEXT_COLUMNS
 from recordkit.workspace import materialize
 
@@ -98,8 +98,8 @@ def replay(
     acc = log.filter(F.col("accepted"))
 
     # 1. Births: existing rows, then accepted inserts numbered in seq order.
-    inserts = number_rows(
-        acc.filter(F.col("op") == "insert").select("seq", *TEXT), [F.col("seq").asc()], out="_k"
+    inserts = number_by_buckets(
+        acc.filter(F.col("op") == "insert").select("seq", *TEXT), [F.col("seq").asc()], F.col("seq"), "_k", buckets
     )
     born_new = inserts.select(
         (F.lit(high_water).cast("long") + F.col("_k")).alias(KEY),
@@ -110,7 +110,6 @@ def replay(
     born_old = profiles.select(
         KEY, F.lit(BEFORE_LOG).alias("from_seq"), F.lit(BEFORE_LOG).alias("birth"), *TEXT
     )
-    born_new = materialize(born_new)
     births = born_old.unionByName(born_new)
     birth_of = births.select(KEY, "birth")
 
@@ -122,7 +121,6 @@ def replay(
         .filter(F.col("from_seq") > F.col("birth"))
     )
     versions = births.unionByName(updates)
-    versions = materialize(versions)
     versions = materialize(
         next_after(
             versions, versions.select(KEY, F.col("from_seq").alias("_vs")), [KEY], "from_seq", "_vs", "next_from", buckets
