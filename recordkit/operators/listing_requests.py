@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordkit.functions.text import (
@@ -32,10 +32,16 @@ from recordkit.functions.text import (
 )
 from recordkit.operators.listing import LISTINGS, infer_sort_types, page_figures
 from recordkit.operators.ranking import number_rows
+from recordkit.workspace import materialize
 
 # Most requests broadcast to every task at once.
 MAX_BROADCAST_REQUESTS = 50_000
 
+# Requests whose last shown row is at most this deep are answered with a
+# per-request top-k that Spark applies before the shuffle; deeper pages and
+# "all rows" use the distributed numbering.
+TOP_K_DEPTH = 1_000
+
 
 def _with_defaults(requests: DataFrame) -> DataFrame:
     """Resolve the sort column (NULL or unknown means the listing's first cell)."""
@@ -60,6 +66,7 @@ def _chunks(requests: DataFrame) -> list[DataFrame]:
 def request_matches(requests: DataFrame, rows_by_listing: dict[str, DataFrame]) -> DataFrame:
     """(request_id, row_key) for every listing row each request's search keeps."""
     requests = _with_defaults(requests).withColumn("_terms", search_terms(F.col("search_text")))
+    carried = [c for c in ("page", "page_size") if c in requests.columns]
     # Terms go into fixed slot columns so the join condition needs no lambda.
     slots = requests.agg(F.max(F.size("_terms"))).first()[0] or 0
     slot_cols = [f"_t{i}" for i in range(slots)]
@@ -68,10 +75,12 @@ def request_matches(requests: DataFrame, rows_by_listing: dict[str, DataFrame])
     for name, rows in rows_by_listing.items():
         listing = LISTINGS[name]
         hay = rows.select(F.col(listing.key).alias("row_key"), search_haystack(list(listing.cells)).alias("_hay"))
-        asked = requests.filter(F.col("listing") == name).select("request_id", "listing", "_column", "_desc", *slot_cols)
+        asked = requests.filter(F.col("listing") == name).select(
+            "request_id", "listing", "_column", "_desc", *carried, *slot_cols
+        )
         for chunk in _chunks(asked):
             joined = hay.join(F.broadcast(chunk), matches_term_slots(F.col("_hay"), [F.col(c) for c in slot_cols]))
-            parts.append(joined.select("request_id", "listing", "_column", "_desc", "row_key"))
+            parts.append(joined.select("request_id", "listing", "_column", "_desc", *carried, "row_key"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -111,6 +120,13 @@ def value_ranks(rows_by_listing: dict[str, DataFrame], pairs: list[tuple[str, st
     return values.join(ranked, cond).select(values["listing"], values["_column"], "row_key", "_rank")
 
 
+def _ranked_matches(requests: DataFrame, rows_by_listing: dict[str, DataFrame], ranks: DataFrame) -> DataFrame:
+    matches = request_matches(requests, rows_by_listing)
+    return matches.join(ranks, ["listing", "_column", "row_key"]).withColumn(
+        "_sort", F.when(F.col("_desc"), -F.col("_rank")).otherwise(F.col("_rank"))
+    )
+
+
 def listing_request_pages(requests: DataFrame, rows_by_listing: dict[str, DataFrame]) -> DataFrame:
     """request_id, position, row_key for the rows on each request's page, in order."""
     valid = requests.filter(
@@ -118,17 +134,31 @@ def listing_request_pages(requests: DataFrame, rows_by_listing: dict[str, DataFr
         & (F.col("page") >= 0)
         & ((F.col("page_size") >= 1) | ((F.col("page_size") == -1) & (F.col("page") == 0)))
     )
-    matches = request_matches(valid, rows_by_listing)
-    pairs = [(r["listing"], r["_column"]) for r in matches.select("listing", "_column").distinct().collect()]
+    # Small summaries of the request table: sort columns in use, and the deepest shallow page.
+    resolved = _with_defaults(valid)
+    pairs = [(r["listing"], r["_column"]) for r in resolved.select("listing", "_column").distinct().collect()]
     if not pairs:
-        return matches.select("request_id", F.lit(None).cast("long").alias("position"), "row_key").limit(0)
-    ranks = value_ranks(rows_by_listing, pairs)
-    keyed = matches.join(ranks, ["listing", "_column", "row_key"]).withColumn(
-        "_sort", F.when(F.col("_desc"), -F.col("_rank")).otherwise(F.col("_rank"))
+        return requests.select("request_id", F.lit(None).cast("long").alias("position"), F.lit(None).cast("long").alias("row_key")).limit(0)
+    # Both the top-k and the full numbering read the ranks; compute them once.
+    ranks = materialize(value_ranks(rows_by_listing, pairs))
+    depth = F.when(F.col("page_size") >= 1, (F.col("page") + 1) * F.col("page_size"))
+    shallow_requests = valid.filter(depth <= TOP_K_DEPTH)
+    deep_requests = valid.filter(depth.isNull() | (depth > TOP_K_DEPTH))
+    limit = shallow_requests.agg(F.max(depth)).first()[0] or 0
+    order = [F.col("_sort").asc(), F.col("row_key").asc_nulls_last()]
+    # row_number() <= a literal becomes a per-request limit applied before the shuffle.
+    by_request = Window.partitionBy("request_id").orderBy(*order)
+    top = (
+        _ranked_matches(shallow_requests, rows_by_listing, ranks)
+        .withColumn("position", F.row_number().over(by_request))
+        .filter(F.col("position") <= F.lit(limit))
     )
-    numbered = number_rows(keyed, [F.col("_sort").asc(), F.col("row_key").asc_nulls_last()], group="request_id")
-    window = valid.select("request_id", "page", "page_size")
-    shown = numbered.join(window, "request_id").filter(
+    cols = ["request_id", "page", "page_size", "row_key", "position"]
+    numbered = top.select(*cols)
+    if deep_requests.limit(1).count() > 0:
+        rest = number_rows(_ranked_matches(deep_requests, rows_by_listing, ranks), order, group="request_id")
+        numbered = numbered.unionByName(rest.select(*cols))
+    shown = numbered.filter(
         (F.col("page_size") == -1)
         | ((F.col("position") > F.col("page") * F.col("page_size")) & (F.col("position") <= (F.col("page") + 1) * F.col("page_size")))
     )
