@@ -57,3 +57,130 @@ def replay_changes(profiles, changes, high_water):
                 del table[k]
             outcomes[seq] = (op, "applied", True, len(gone)) if gone else (op, "not_found", False, 0)
     return table, outcomes, inserts
+
+
+KNOWN = ["employee_id"] + TEXT
+
+
+def decode_body(body):
+    """(fields, malformed) for a JSON body, by the decoding rules, in plain Python."""
+    import json
+
+    empty = dict.fromkeys(KNOWN)
+    if body is None:
+        return empty, False
+    try:
+        obj = json.loads(body, object_pairs_hook=_no_duplicates)
+    except ValueError:
+        return empty, True
+    if not isinstance(obj, dict):
+        return empty, True
+    if any(isinstance(obj.get(k), (dict, list)) for k in KNOWN):
+        return empty, True
+    eid = obj.get("employee_id")
+    if eid is not None and (isinstance(eid, bool) or not isinstance(eid, int)):
+        return empty, True
+    out = {"employee_id": eid}
+    for k in TEXT:
+        v = obj.get(k)
+        out[k] = None if v is None else ("true" if v is True else "false" if v is False else str(v))
+    return out, False
+
+
+def _no_duplicates(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("duplicate key")
+    return dict(pairs)
+
+
+def distinct_requests(bodies):
+    seen = {}
+    for b in bodies:
+        seen.setdefault(b["body_id"], b)
+    return sorted(seen.values(), key=lambda b: (b["received_at"], b["body_id"]))
+
+
+def requests_as_changes(bodies):
+    """The request log as change rows in arrival order (seq = 1, 2, ...)."""
+    ops = {"save-profile": "insert", "update-profile": "update", "delete-profile": "delete_email"}
+    changes = []
+    for i, b in enumerate(distinct_requests(bodies), start=1):
+        fields, bad = decode_body(b["body"])
+        op = ops.get(b["endpoint"]) if not bad else "malformed"
+        ch = dict(fields, seq=i, op=op, key_email=b["path_value"], body_id=b["body_id"], endpoint=b["endpoint"])
+        changes.append(ch)
+    return changes
+
+
+def apply_forms(profiles, forms, high_water):
+    table = {p["employee_id"]: {c: p[c] for c in TEXT} for p in profiles}
+    fields = ["Title", "Username", "Gender", "DateOfBirth", "Address", "State", "Country", "maritalStatus",
+              "qualification", "exp", "skills", "certificate", "pan", "mobile_number", "language", "email"]
+    inserts = 0
+    for f in sorted(forms, key=lambda r: (r["submitted_at"], r["submission_id"])):
+        row = {c: f[x] for c, x in zip(TEXT, fields)}
+        if _too_long(row):
+            continue
+        if f["employee_id"] is None:
+            inserts += 1
+            table[high_water + inserts] = row
+        elif f["employee_id"] in table:
+            table[f["employee_id"]] = row
+    return table, inserts
+
+
+def apply_edits(profiles, edits):
+    targets = {}
+    for p in profiles:
+        if p["employee_email"] is not None:
+            k = p["employee_email"].lower()
+            targets[k] = max(targets.get(k, p["employee_id"]), p["employee_id"])
+    table = {p["employee_id"]: {c: p[c] for c in TEXT} for p in profiles}
+    outcomes = {}
+    for e in sorted(edits, key=lambda r: r["seq"]):
+        patch = e["patch"] or {}
+        if any(v is not None and len(v) > 255 for v in patch.values()):
+            outcomes[e["seq"]] = ("rejected", None)
+            continue
+        target = targets.get(e["key_email"].lower()) if e["key_email"] is not None else None
+        if target is None:
+            outcomes[e["seq"]] = ("not_found", None)
+            continue
+        outcomes[e["seq"]] = ("applied", target)
+        for k, v in patch.items():
+            if k in TEXT:
+                table[target][k] = v
+    return table, outcomes
+
+
+NUMBER = __import__("re").compile(r"^-?[0-9]+([.][0-9]+)?$")
+
+
+def terms_of(text):
+    import re
+
+    words = re.findall(r'"[^"]+"|[^ ]+', (text or "").lower())
+    return [w[1:-1] if len(w) >= 2 and w[0] == '"' and w[-1] == '"' else w for w in words]
+
+
+def listing_page(rows, key, cells, text, column, descending, page, size):
+    """Keys on one page of a listing, by the listing rules, in plain Python."""
+    shown = [{**{c: (r[c] if r[c] is not None else "") for c in cells}, key: r[key]} for r in rows]
+    is_number = all(r[column] == "" or NUMBER.match(r[column]) for r in shown)
+    terms = [t for t in terms_of(text) if t]
+    kept = [r for r in shown if all(t in "  ".join(r[c].strip() for c in cells).lower() for t in terms)]
+
+    def value(r):
+        cell = r[column]
+        if is_number:
+            return (1, float(cell)) if NUMBER.match(cell) else (0, 0.0)
+        return (1, cell.lower())
+
+    kept.sort(key=lambda r: r[key])
+    kept.sort(key=value, reverse=descending)
+    if page < 0 or size == 0 or size < -1 or (size == -1 and page > 0):
+        return []
+    chosen = kept if size == -1 else kept[page * size:(page + 1) * size]
+    start = 0 if size == -1 else page * size
+    return [(start + i + 1, r[key]) for i, r in enumerate(chosen)]
