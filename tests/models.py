@@ -184,3 +184,41 @@ def listing_page(rows, key, cells, text, column, descending, page, size):
     chosen = kept if size == -1 else kept[page * size:(page + 1) * size]
     start = 0 if size == -1 else page * size
     return [(start + i + 1, r[key]) for i, r in enumerate(chosen)]
+
+
+def version_history(profiles, changes, high_water):
+    """Every version (key, from_seq, to_seq, removed, 16 columns) of a row-at-a-time replay."""
+    current = {p["employee_id"]: (-1, {c: p[c] for c in TEXT}) for p in profiles}
+    done = []
+    inserts = 0
+
+    def close(key, seq, removed):
+        start, row = current.pop(key)
+        done.append((key, start, seq, removed, tuple(row[c] for c in TEXT)))
+
+    for ch in sorted(changes, key=lambda r: r["seq"]):
+        op, seq = ch["op"], ch["seq"]
+        if (
+            op not in OPS
+            or (op in ("update", "delete_id") and ch["employee_id"] is None)
+            or (op in ("update", "delete_email") and ch["key_email"] is None)
+            or _too_long(ch)
+        ):
+            continue
+        if op == "insert":
+            inserts += 1
+            current[high_water + inserts] = (seq, {c: ch[c] for c in TEXT})
+        elif op == "update" and ch["employee_id"] in current:
+            close(ch["employee_id"], seq, False)
+            row = {c: ch[c] for c in TEXT}
+            row["employee_email"] = ch["key_email"]
+            current[ch["employee_id"]] = (seq, row)
+        elif op == "delete_id" and ch["employee_id"] in current:
+            close(ch["employee_id"], seq, True)
+        elif op == "delete_email":
+            target = ch["key_email"].lower()
+            for k in [k for k, (_, r) in current.items() if r["employee_email"] is not None and r["employee_email"].lower() == target]:
+                close(k, seq, True)
+    for key, (start, row) in current.items():
+        done.append((key, start, None, False, tuple(row[c] for c in TEXT)))
+    return sorted(done, key=repr)

@@ -48,6 +48,19 @@ def test_state_at_seq_equals_replay_of_prefix(spark, small):
     assert before.count() == spark.read.parquet(f"{small}/profiles.parquet").count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_version_history_equals_model(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    profiles = [r.asDict() for r in spark.read.parquet(f"{tables}/profiles.parquet").collect()]
+    changes = [r.asDict() for r in spark.read.parquet(f"{tables}/changes.parquet").collect()]
+    hw = max(p["employee_id"] for p in profiles)
+    expected = models.version_history(profiles, changes, hw)
+    got = sorted(
+        ((r[0], r[1], r[2], r[3], tuple(r[4:])) for r in change_log.profile_version_history(spark, tables).collect()), key=repr
+    )
+    assert got == expected
+
+
 def test_version_history_is_consistent_with_replay(spark, small):
     history = change_log.profile_version_history(spark, small)
     table = change_log.replay_changes(spark, small).table
