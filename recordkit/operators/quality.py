@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +95,16 @@ def shingles(s) -> F.Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(s) - F.lit(2)), lambda i: F.substring(s, i, 3)))
 
 
+# MinHash family h_j(x) = (a_j * x + b_j) mod p over 32-bit shingle hashes,
+# with p the Mersenne prime 2^31 - 1 so every product fits in a long.
+_PRIME = 2_147_483_647
+
+
+def _hash_coefficients(n: int, seed: int = 20240607) -> list[tuple[int, int]]:
+    rng = random.Random(seed)
+    return [(rng.randrange(1, _PRIME), rng.randrange(0, _PRIME)) for _ in range(n)]
+
+
 def near_duplicates(
     profiles: DataFrame, threshold: float = 0.9, bands: int = 12, rows_per_band: int = 6
 ) -> DataFrame:
@@ -103,19 +115,28 @@ def near_duplicates(
     on a whole band meet), and every candidate is verified by its exact
     Jaccard index, so no pair below the threshold is reported.  With 12 bands
     of 6 hashes, a pair at 0.9 is a candidate with probability above 0.999.
+    The signature is one grouped aggregate of code-generated minimums.
     """
     text = _normalised_name_address(profiles).filter(F.length("s") >= 3)
     texts = materialize(text.select("s").distinct().withColumn("tid", F.xxhash64("s")).withColumn("sh", shingles(F.col("s"))))
-    n_hashes = bands * rows_per_band
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-        lambda j: F.array_min(F.transform(F.col("sh"), lambda x: F.xxhash64(x, j))),
+    coefficients = _hash_coefficients(bands * rows_per_band)
+    exploded = texts.select("tid", F.explode("sh").alias("g")).select(
+        "tid", F.pmod(F.hash("g").cast("long"), F.lit(_PRIME)).alias("x")
     )
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band)).alias("h")),
+    minimums = [
+        F.min(F.pmod(F.lit(a) * F.col("x") + F.lit(b), F.lit(_PRIME))).alias(f"m{j}") for j, (a, b) in enumerate(coefficients)
+    ]
+    signatures = exploded.groupBy("tid").agg(*minimums)
+    band_keys = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("band"),
+                F.xxhash64(*[F.col(f"m{i * rows_per_band + r}") for r in range(rows_per_band)]).alias("h"),
+            )
+            for i in range(bands)
+        ]
     )
-    banded = texts.select("tid", signature.alias("sig")).select("tid", F.inline(band_keys))
+    banded = signatures.select("tid", F.inline(band_keys))
     cand = (
         banded.alias("a")
         .join(banded.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.h") == F.col("b.h")) & (F.col("a.tid") < F.col("b.tid")))
