@@ -14,17 +14,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordkit.functions.text import email_key, too_long
-from recordkit.operators.ranking import number_rows
+from recordkit.operators.ranking import number_by_buckets, number_rows
+from recordkit.operators.skew import balanced_join
 from recordkit.schemas import MAX_TEXT_LENGTH, PROFILE_COLUMNS, PROFILE_KEY, PROFILE_TEXT_COLUMNS
 
 KEY = PROFILE_KEY
 TEXT = PROFILE_TEXT_COLUMNS
 
 
-def assign_ids(rows: DataFrame, high_water: int, order: list[Column] | None = None, key: str = KEY) -> DataFrame:
-    """Give rows keys high_water+1, high_water+2, ... in ``order`` (default seq)."""
-    order = order if order is not None else [F.col("seq").asc()]
-    numbered = number_rows(rows.drop(key) if key in rows.columns else rows, order, out="_k")
+def assign_ids(
+    rows: DataFrame,
+    high_water: int,
+    order: list[Column] | None = None,
+    key: str = KEY,
+    bucket_source: Column | None = None,
+) -> DataFrame:
+    """Give rows keys high_water+1, high_water+2, ... in ``order`` (default seq).
+
+    When ``order`` starts with a numeric key, pass it as ``bucket_source``
+    (default: seq) to number by ranges of it, which needs no checkpoint.
+    """
+    if order is None:
+        order, bucket_source = [F.col("seq").asc()], F.col("seq")
+    base = rows.drop(key) if key in rows.columns else rows
+    if bucket_source is not None:
+        numbered = number_by_buckets(base, order, bucket_source, out="_k")
+    else:
+        numbered = number_rows(base, order, out="_k")
     return numbered.withColumn(key, F.lit(high_water).cast("long") + F.col("_k")).drop("_k")
 
 
@@ -73,9 +89,11 @@ def delete_by_id(table: DataFrame, ids: DataFrame, key: str = KEY) -> DataFrame:
 def delete_by_email(table: DataFrame, emails: DataFrame, column: str = "key_email", case_sensitive: bool = False) -> DataFrame:
     """Remove every row whose e-mail equals one of ``emails``; NULL matches nothing."""
     norm = (lambda c: F.col(c)) if case_sensitive else email_key
-    wanted = emails.select(norm(column).alias("_ek")).filter(F.col("_ek").isNotNull()).distinct()
+    wanted = emails.select(norm(column).alias("_ek2")).filter(F.col("_ek2").isNotNull()).distinct()
     keyed = table.withColumn("_ek", norm("employee_email"))
-    return keyed.join(wanted, "_ek", "left_anti").drop("_ek")
+    # A shared address may hold a large share of the table: split it over salts.
+    kept = balanced_join(keyed, wanted, F.col("_ek"), F.col("_ek2"), "left_anti", left_spread=F.col(KEY))
+    return kept.drop("_ek")
 
 
 def rows_per_email(table: DataFrame, requests: DataFrame, column: str, id_column: str) -> DataFrame:
@@ -119,10 +137,11 @@ def edit_by_email(table: DataFrame, edits: DataFrame, case_sensitive: bool = Fal
         .agg(F.max(KEY).alias("_target"))
     )
     rejected = F.exists(F.map_values(F.col("patch")), lambda v: too_long(v, MAX_TEXT_LENGTH))
-    resolved = (
-        edits.select("seq", "patch", norm("key_email").alias("_ek"), F.coalesce(rejected, F.lit(False)).alias("_rejected"))
-        .join(targets, "_ek", "left")
-    )
+    asked = edits.select("seq", "patch", norm("key_email").alias("_ek"), F.coalesce(rejected, F.lit(False)).alias("_rejected"))
+    # Many edits may address one shared inbox: split it over salts.
+    resolved = balanced_join(
+        asked, targets.withColumnRenamed("_ek", "_ek2"), F.col("_ek"), F.col("_ek2"), "left", left_spread=F.col("seq")
+    ).drop("_ek2")
     outcomes = resolved.select(
         "seq",
         F.when(F.col("_rejected"), "rejected").when(F.col("_target").isNull(), "not_found").otherwise("applied").alias("status"),
