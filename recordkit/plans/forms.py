@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordkit.operators.changes import normalise_forms
+from recordkit.operators.changes import form_to_profile, normalise_forms
 from recordkit.operators.mutations import edit_by_email
 from recordkit.operators.replay import default_high_water, replay
-from recordkit.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
+from recordkit.schemas import FORM_FIELDS, PROFILE_COLUMNS, PROFILE_SCHEMA
 from recordkit.sources.tables import load, write_table
 from recordkit.workspace import new_location
 
@@ -53,3 +53,15 @@ def profile_edit_by_email(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_edit_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One outcome per field edit: applied, not_found or rejected, with the target key."""
     return edit_by_email(load(spark, tables_dir, "profiles"), load(spark, tables_dir, "edits")).outcomes
+
+
+def form_entries_as_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each form submission with its 16 fields under the profile column names, values untouched."""
+    return form_to_profile(load(spark, tables_dir, "form_entries"))
+
+
+# Reference SQL over the tables registered as views; used by the tests.
+
+FORM_ENTRIES_AS_PROFILES_SQL = "SELECT submission_id, submitted_at, employee_id, " + ", ".join(
+    f"{f} AS {c}" for f, c in zip(FORM_FIELDS, PROFILE_COLUMNS[1:])
+) + " FROM form_entries"
