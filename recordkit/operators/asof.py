@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordkit.operators.skew import balanced_join, split_keys
+
 
 @dataclass(frozen=True)
 class SeqBuckets:
@@ -73,13 +75,16 @@ def next_after(
     right_seq: str,
     out: str,
     buckets: SeqBuckets,
+    salt_hot_keys: bool = False,
 ) -> DataFrame:
     """Add ``out`` to ``left``: the least ``right_seq`` > ``left_seq`` with equal keys.
 
     Rows whose keys hold NULL get NULL.  Events are expected at or after
     ``buckets.origin``; left rows before it (rows that existed before the
     log) only look across buckets, so a hot key's old rows never meet in one
-    window.
+    window.  They do meet in the final join, one bucket per key; set
+    ``salt_hot_keys`` when many left rows before the origin can share a key
+    (an e-mail address held by many profiles), so that join is salted.
     """
     lb = left.withColumn(_B, buckets.bucket(left_seq))
     known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
@@ -109,9 +114,19 @@ def next_after(
         .drop(_S, _TAG)
     )
     before = lb.filter(F.col(_B) < 0).withColumn(_NEXT, F.lit(None).cast("long"))
+    # Rows from before the log share one bucket per key, so a hot key's old
+    # rows are salted here; ``later`` has one row per (key, bucket).
+    rows = answered.unionByName(before)
+    later_keyed = later.select(F.struct(*jk).alias("_na_jk"), _LATER)
+    if salt_hot_keys:
+        spread = F.xxhash64(*[F.col(c) for c in left.columns])
+        # Hot (key, bucket) pairs are counted on the input, not on the windowed rows.
+        key_hashes = lb.select(F.xxhash64(F.struct(*jk)).alias("_na_h"))
+        split = split_keys(key_hashes, key_hashes, "left")
+    else:
+        spread, split = None, ([], [])
     return (
-        answered.unionByName(before)
-        .join(later, jk, "left")
+        balanced_join(rows, later_keyed, F.struct(*jk), F.col("_na_jk"), "left", left_spread=spread, split=split)
         .withColumn(out, F.coalesce(F.col(_NEXT), F.col(_LATER)))
-        .drop(_B, _NEXT, _LATER)
+        .drop(_B, _NEXT, _LATER, "_na_jk")
     )

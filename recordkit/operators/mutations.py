@@ -8,7 +8,6 @@ table, so a hot key costs one row in the join, not one per request.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -168,7 +167,3 @@ def edit_by_email(table: DataFrame, edits: DataFrame, case_sensitive: bool = Fal
         ],
     )
     return EditResult(table=edited, outcomes=outcomes)
-
-
-def any_over(columns: list[str], limit: int = MAX_TEXT_LENGTH) -> Column:
-    return reduce(lambda a, b: a | b, [too_long(c, limit) for c in columns])

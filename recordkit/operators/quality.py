@@ -63,7 +63,8 @@ def identity_clusters(profiles: DataFrame) -> DataFrame:
     """
     links = materialize(identity_links(profiles))
     labels = materialize(profiles.select(KEY, F.col(KEY).alias("label")))
-    split = split_keys(links.select("attr"), links.select("attr"))
+    attr_hash = links.select(F.xxhash64("attr").alias("h"))
+    split = split_keys(attr_hash, attr_hash)
     while True:
         attr_labels = (
             links.join(labels, KEY).groupBy("attr").agg(F.min("label").alias("attr_label"))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from recordkit.functions.text import email_key
 from recordkit.operators.asof import SeqBuckets, next_after
 from recordkit.operators.ranking import number_by_buckets
+from recordkit.operators.skew import balanced_join
 from recordkit.schemas import PROFILE_KEY, PROFILE_TEXT_COLUMNS
 from recordkit.workspace import materialize
 
@@ -114,13 +115,14 @@ def replay(
     birth_of = births.select(KEY, "birth")
 
     # 2. Versions: births plus updates of a key after its birth.
+    # One key may draw a large share of all updates: salt it (birth_of has one row per key).
+    asked = acc.filter(F.col("op") == "update").select(F.col("target_id").alias(KEY), F.col("seq").alias("from_seq"), *TEXT)
     updates = (
-        acc.filter(F.col("op") == "update")
-        .select(F.col("target_id").alias(KEY), F.col("seq").alias("from_seq"), *TEXT)
-        .join(birth_of, KEY)
+        balanced_join(asked, birth_of.withColumnRenamed(KEY, "_bk"), F.col(KEY), F.col("_bk"), "left", left_spread=F.col("from_seq"))
+        .drop("_bk")
         .filter(F.col("from_seq") > F.col("birth"))
     )
-    versions = births.unionByName(updates)
+    versions = materialize(births.unionByName(updates))
     versions = materialize(
         next_after(
             versions, versions.select(KEY, F.col("from_seq").alias("_vs")), [KEY], "from_seq", "_vs", "next_from", buckets
@@ -143,7 +145,7 @@ def replay(
         F.col("_ek").isNotNull()
     )
     death_by_email = (
-        next_after(version_emails, delete_emails, ["_ek"], "from_seq", "_ds", "death", buckets)
+        next_after(version_emails, delete_emails, ["_ek"], "from_seq", "_ds", "death", buckets, salt_hot_keys=True)
         .filter(F.col("death").isNotNull() & (F.col("next_from").isNull() | (F.col("death") < F.col("next_from"))))
         .groupBy(KEY)
         .agg(F.min("death").alias("death"))
@@ -151,7 +153,10 @@ def replay(
     deaths = materialize(death_by_id.unionByName(death_by_email).groupBy(KEY).agg(F.min("death").alias("death")))
 
     # 4. Applied versions and their end.
-    applied = versions.join(deaths, KEY, "left").filter(F.col("death").isNull() | (F.col("from_seq") < F.col("death")))
+    applied = balanced_join(
+        versions, deaths.withColumnRenamed(KEY, "_dk"), F.col(KEY), F.col("_dk"), "left", left_spread=F.col("from_seq")
+    ).drop("_dk")
+    applied = applied.filter(F.col("death").isNull() | (F.col("from_seq") < F.col("death")))
     ends_by_next = F.col("next_from").isNotNull() & (F.col("death").isNull() | (F.col("next_from") < F.col("death")))
     applied = applied.withColumn("to_seq", F.when(ends_by_next, F.col("next_from")).otherwise(F.col("death")))
     applied = applied.withColumn("removed", F.coalesce(F.col("to_seq") == F.col("death"), F.lit(False)))

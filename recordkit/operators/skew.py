@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY = "_bj_key"
+_HASH = "_bj_hash"
 _SALT = "_bj_salt"
 
 
@@ -61,15 +62,17 @@ def balanced_join(
     (a row id) and decide which salt a split row goes to.  Supported joins:
     inner, left, left_semi and left_anti; for the last three only the right
     side's rows are ever copied, so each left row is answered exactly once.
-    ``split`` passes hot keys found earlier (see ``split_keys``) so a join
-    repeated in a loop counts them once.
+    ``split`` passes hot key hashes found earlier (see ``split_keys`` over
+    ``xxhash64`` of the key) so a join repeated in a loop counts them once.
     """
     salts = salts or _partitions(left)
-    lk = left.withColumn(_KEY, left_key)
-    rk = right.withColumn(_KEY, right_key)
-    split_left, split_right = split if split is not None else split_keys(lk.select(_KEY), rk.select(_KEY), how)
+    # Hot keys are found and tested by a 64-bit hash of the key, which works
+    # for any key type; a colliding key is merely salted too, which is harmless.
+    lk = left.withColumn(_KEY, left_key).withColumn(_HASH, F.xxhash64(_KEY))
+    rk = right.withColumn(_KEY, right_key).withColumn(_HASH, F.xxhash64(_KEY))
+    split_left, split_right = split if split is not None else split_keys(lk.select(_HASH), rk.select(_HASH), how)
     if not split_left and not split_right:
-        return lk.join(rk, _KEY, how).drop(_KEY)
+        return lk.drop(_HASH).join(rk.drop(_HASH), _KEY, how).drop(_KEY)
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
 
     def salted(df: DataFrame, split: list, copy: list, spread: Column | None) -> DataFrame:
@@ -77,10 +80,10 @@ def balanced_join(
         one = F.pmod(F.xxhash64(spread), F.lit(salts))
         choice = F.array(F.lit(0))
         if copy:
-            choice = F.when(F.col(_KEY).isin(copy), every_salt).otherwise(choice)
+            choice = F.when(F.col(_HASH).isin(copy), every_salt).otherwise(choice)
         if split:
-            choice = F.when(F.col(_KEY).isin(split), F.array(one)).otherwise(choice)
-        return df.withColumn(_SALT, F.explode(choice))
+            choice = F.when(F.col(_HASH).isin(split), F.array(one)).otherwise(choice)
+        return df.withColumn(_SALT, F.explode(choice)).drop(_HASH)
 
     ls = salted(lk, split_left, split_right, left_spread)
     rs = salted(rk, split_right, split_left, right_spread)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,8 +54,3 @@ def streamed_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
 def streamed_outcomes(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Every committed outcome row of a change stream, one per change."""
     return VersionedTable(spark, out_dir).outcomes(OUTCOME_SCHEMA)
-
-
-def default_dirs(root: str) -> tuple[str, str]:
-    return os.path.join(root, "versions"), os.path.join(root, "checkpoint")
-

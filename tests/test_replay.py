@@ -181,3 +181,31 @@ def test_rejections_and_reasons(spark):
 def test_retried_request_applies_again(spark):
     table, outcomes = run(spark, [change(1, "insert", employee_username="r"), change(2, "insert", employee_username="r")])
     assert table[6]["employee_username"] == "r" and table[7]["employee_username"] == "r"
+
+
+def test_replay_with_hot_key_and_hot_email_equals_model(spark):
+    # Made-up log: key 7 draws a third of all writes and half the rows share one inbox.
+    import random
+
+    rng = random.Random(7)
+    profiles = []
+    for k in range(1, 121):
+        email = "desk@example.com" if k % 2 else f"u{k}@example.com"
+        profiles.append({"employee_id": k, **dict.fromkeys(TEXT), "employee_username": f"p{k}", "employee_email": email})
+    ops = ["insert", "update", "update", "delete_id", "delete_email", "Update", None]
+    changes = []
+    for seq in range(1, 1501):
+        op = rng.choice(ops)
+        key = 7 if rng.random() < 0.34 else rng.randint(1, 200)
+        email = rng.choice(["desk@example.com", "DESK@example.com", f"u{rng.randint(1, 120)}@example.com"])
+        row = {f.name: None for f in CHANGE_SCHEMA.fields}
+        row.update(seq=seq * 10, op=op, key_email=email, employee_id=key, employee_username=f"c{seq}",
+                   employee_email=rng.choice(["desk@example.com", f"n{seq}@example.com"]))
+        changes.append(row)
+    table, outcomes, _ = models.replay_changes(profiles, changes, 120)
+    base = spark.createDataFrame([tuple(p[f.name] for f in PROFILE_SCHEMA.fields) for p in profiles], PROFILE_SCHEMA)
+    log = spark.createDataFrame([tuple(c[f.name] for f in CHANGE_SCHEMA.fields) for c in changes], CHANGE_SCHEMA)
+    result = replay(base, normalise_changes(log), 120)
+    assert {r["employee_id"]: {c: r[c] for c in TEXT} for r in result.table.collect()} == table
+    got = {r["seq"]: (r["op"], r["status"], r["ok"], r["rows_affected"]) for r in result.outcomes.collect()}
+    assert got == outcomes
