@@ -1,4 +1,4 @@
-"""Row-at-a-time reference models used to check the set-based jobs.
+"""Row-at-a-time models used to check the set-based jobs.
 
 These loop over plain Python rows in log order, exactly as the write
 semantics are stated, so they are slow but obviously right.

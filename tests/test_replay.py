@@ -71,7 +71,7 @@ def test_version_history_is_consistent_with_replay(spark, small):
     assert history.filter(F.col("removed") & F.col("to_seq").isNull()).count() == 0
 
 
-# Hand-written table: five profiles, key mark 5; other columns NULL.
+# Hand-written table made up for the test: five profiles, key mark 5; other columns NULL.
 BASE = [
     (1, "Ada Lane", "ada@example.com", "AAAAA0001Z", "10"),
     (2, "bo Chen", "ADA@example.com", None, "9"),
