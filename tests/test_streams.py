@@ -97,3 +97,43 @@ def test_save_stream_skips_repeated_lines_across_batches(spark, small):
     cols = [c for c in got.columns if c != "employee_id"]
     assert got.count() == expected.count()
     assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
+
+
+def test_retried_batch_commits_once(spark):
+    work = tempfile.mkdtemp(prefix="versions-")
+    versions = VersionedTable(spark, work)
+    table = spark.createDataFrame([(1, "a")], "employee_id bigint, employee_username string")
+    outcomes = spark.createDataFrame([(10, "applied")], "seq bigint, status string")
+    versions.commit(0, table, outcomes, 5)
+    # The same batch committed again, as after a failure between commit and checkpoint.
+    versions.commit(0, table, outcomes, 5)
+    versions.commit(1, table, spark.createDataFrame([(11, "applied")], "seq bigint, status string"), 6)
+    assert versions.latest_before()["batch_id"] == 1 and versions.latest_before(1)["high_water"] == 5
+    got = sorted(r["seq"] for r in versions.outcomes("seq bigint, status string").collect())
+    assert got == [10, 11]
+
+
+def test_lookup_stream_restart_answers_each_request_once(spark, small):
+    from recordkit.schemas import LOOKUP_SCHEMA
+    from recordkit.streaming.lookups import stream_lookups
+
+    work = tempfile.mkdtemp(prefix="lookups-")
+    lookups = load(spark, small, "lookups")
+    staged = os.path.join(work, "staged")
+    _split_files(lookups, "request_id", 4, staged)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    profiles = load(spark, small, "profiles")
+    out, ckpt = os.path.join(work, "answers"), os.path.join(work, "ckpt")
+    parts = sorted(os.listdir(staged))
+    for group in (parts[:2], parts[2:]):
+        for d in group:
+            for f in os.listdir(os.path.join(staged, d)):
+                if f.endswith(".parquet"):
+                    os.symlink(os.path.join(staged, d, f), os.path.join(source, f"{d}-{f}"))
+        stream = read_stream(spark, source, LOOKUP_SCHEMA, file_pattern="*.parquet", max_files_per_trigger=1)
+        stream_lookups(stream, profiles, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    expected = lookup_many(profiles, lookups)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
