@@ -131,10 +131,13 @@ def replay(
 
     # 3. Deaths: first delete_id after birth; first matching delete_email in a version's lifetime.
     delete_ids = acc.filter(F.col("op") == "delete_id").select(F.col("target_id").alias(KEY), F.col("seq").alias("_ds"))
+    # Births have one row per key, so the first delete_id after a birth is a
+    # join (salted: one key may draw many deletes), a filter and a minimum.
     death_by_id = (
-        next_after(birth_of, delete_ids, [KEY], "birth", "_ds", "death", buckets)
-        .filter(F.col("death").isNotNull())
-        .select(KEY, "death")
+        balanced_join(delete_ids, birth_of.withColumnRenamed(KEY, "_bk"), F.col(KEY), F.col("_bk"), "left", left_spread=F.col("_ds"))
+        .filter(F.col("_ds") > F.col("birth"))
+        .groupBy(KEY)
+        .agg(F.min("_ds").alias("death"))
     )
     delete_emails = (
         acc.filter(F.col("op") == "delete_email")
