@@ -52,3 +52,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
     shown = listings.profile_display_rows(spark, small)
     scan = shown._jdf.queryExecution().executedPlan().toString()
     assert "employee_address" not in scan
+
+
+def test_single_page_is_a_top_k(spark, small):
+    plan = _plan(listings.profile_landing_page(spark, small))
+    assert "TakeOrderedAndProject" in plan and "limit=6" in plan
