@@ -82,14 +82,15 @@ def request_op(endpoint: Column) -> Column:
     return expr
 
 
-def sequence_requests(decoded: DataFrame) -> DataFrame:
-    """One row per distinct body_id, numbered 1..n in (received_at, body_id) order.
+def distinct_requests(lines: DataFrame) -> DataFrame:
+    """One line per body_id: repeated log lines are exact copies, so any one stands for all."""
+    return lines.dropDuplicates(["body_id"])
 
-    Repeated log lines are exact copies, so any one of them stands for all.
-    """
-    distinct = decoded.dropDuplicates(["body_id"])
+
+def sequence_requests(requests: DataFrame) -> DataFrame:
+    """Number distinct requests 1..n in (received_at, body_id) order, as ``seq``."""
     order = [F.col("received_at").asc_nulls_first(), F.col("body_id").asc()]
-    return number_by_buckets(distinct, order, F.unix_micros("received_at"), out="seq")
+    return number_by_buckets(requests, order, F.unix_micros("received_at"), out="seq")
 
 
 def normalise_requests(sequenced: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordkit.operators.changes import any_too_long, normalise_requests, sequence_requests
+from recordkit.operators.changes import any_too_long, distinct_requests, normalise_requests, sequence_requests
 from recordkit.operators.mutations import assign_ids, delete_by_email, latest_per_key, replace_rows, rows_per_email
 from recordkit.operators.replay import Replay, default_high_water, replay
 from recordkit.schemas import PROFILE_COLUMNS, PROFILE_KEY, PROFILE_SCHEMA, PROFILE_TEXT_COLUMNS
 from recordkit.sources.json_records import decode_profiles_json
 from recordkit.sources.tables import load, write_table
-from recordkit.workspace import new_location
+from recordkit.workspace import materialize, new_location
 
 TEXT = PROFILE_TEXT_COLUMNS
 
@@ -35,7 +35,9 @@ def decoded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_body_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One decoded row per log line; unreadable bodies also go to a side table."""
-    decoded = decoded_requests(spark, tables_dir)
+    # Decoded once: a filter on ``malformed`` would otherwise be pushed below
+    # the decoding and parse each body again for every reference.
+    decoded = materialize(decoded_requests(spark, tables_dir))
     write_table(
         decoded.filter(F.col("malformed")).select("body_id", "endpoint", "path_value", "body"),
         new_location(spark, "unreadable-bodies"),
@@ -46,7 +48,9 @@ def request_body_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_requests(spark: SparkSession, tables_dir: str, high_water: int | None = None) -> Replay:
     profiles = load(spark, tables_dir, "profiles")
     hw = default_high_water(profiles) if high_water is None else int(high_water)
-    log = normalise_requests(sequence_requests(decoded_requests(spark, tables_dir)))
+    # Copies are dropped before any body is parsed.
+    lines = distinct_requests(load(spark, tables_dir, "request_bodies"))
+    log = normalise_requests(sequence_requests(decode_profiles_json(lines)))
     return replay(profiles, log, hw, carry=("body_id", "endpoint"))
 
 
@@ -64,7 +68,13 @@ def write_request_outcomes(spark: SparkSession, tables_dir: str, high_water: int
 
 
 def _endpoint_lines(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
-    return decoded_requests(spark, tables_dir).filter(F.col("endpoint") == endpoint).dropDuplicates(["body_id"])
+    """One decoded row per distinct request of an endpoint, computed once.
+
+    Every job then filters and branches on the decoded fields; materializing
+    here parses each body exactly once.
+    """
+    lines = distinct_requests(load(spark, tables_dir, "request_bodies").filter(F.col("endpoint") == endpoint))
+    return materialize(decode_profiles_json(lines))
 
 
 @dataclass

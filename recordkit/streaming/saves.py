@@ -13,6 +13,7 @@ from recordkit.operators.mutations import assign_ids
 from recordkit.schemas import PROFILE_COLUMNS, PROFILE_KEY, PROFILE_SCHEMA, PROFILE_TEXT_COLUMNS
 from recordkit.sources.json_records import decode_profiles_json
 from recordkit.streaming.versions import VersionedTable
+from recordkit.workspace import materialize
 
 TEXT = PROFILE_TEXT_COLUMNS
 
@@ -44,7 +45,8 @@ def stream_save_requests(
             table, hw = profiles, high_water
         else:
             table, hw = spark.read.schema(PROFILE_SCHEMA).parquet(last["table_path"]), int(last["high_water"])
-        decoded = decode_profiles_json(batch).drop(PROFILE_KEY)
+        # Decoded once per batch, so filters on the result do not parse bodies again.
+        decoded = materialize(decode_profiles_json(batch).drop(PROFILE_KEY))
         reason = F.when(F.col("malformed"), F.lit("malformed")).when(any_too_long(TEXT), F.lit("too_long"))
         checked = decoded.withColumn("reason", reason)
         checked.filter(F.col("reason").isNotNull()).select("body_id", "received_at", "body", "reason").write.parquet(
