@@ -76,7 +76,8 @@ def balanced_join(
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
 
     def salted(df: DataFrame, split: list, copy: list, spread: Column | None) -> DataFrame:
-        spread = spread if spread is not None else F.monotonically_increasing_id()
+        # Deterministic, so a retried task sends every row to the same salt.
+        spread = spread if spread is not None else F.xxhash64(*[F.col(c) for c in df.columns if c not in (_KEY, _HASH)])
         one = F.pmod(F.xxhash64(spread), F.lit(salts))
         choice = F.array(F.lit(0))
         if copy:
