@@ -26,12 +26,6 @@ _OFF = "_rk_off"
 _FIRST = "_rk_first"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(
     df: DataFrame,
     order: list[Column],
@@ -47,8 +41,12 @@ def number_rows(
     rows is still spread over many tasks.
     """
     sort_cols = ([F.col(group).asc_nulls_first()] if group else []) + list(order)
+    # Without an explicit count the range exchange starts from the configured
+    # shuffle partitions and adaptive execution may coalesce small ones; a
+    # coalesced task still holds one contiguous, sorted range.
+    ranged = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
     ranked = materialize(
-        df.repartitionByRange(_partitions(df, partitions), *sort_cols)
+        ranged
         .sortWithinPartitions(*sort_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
