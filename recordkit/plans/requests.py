@@ -54,11 +54,29 @@ def replay_requests(spark: SparkSession, tables_dir: str, high_water: int | None
     return replay(profiles, log, hw, carry=("body_id", "endpoint"))
 
 
+@dataclass
+class RequestReplayJob:
+    table_path: str
+    outcomes_path: str
+    next_high_water: int
+
+
+def run_request_replay(spark: SparkSession, tables_dir: str, high_water: int | None = None) -> RequestReplayJob:
+    """Replay the decoded request log; write the new table and outcomes to new folders.
+
+    Returns the next key high-water mark to carry into the next run.
+    """
+    result = replay_requests(spark, tables_dir, high_water)
+    table_path = write_table(result.table.select(*PROFILE_COLUMNS), new_location(spark, "profiles"))
+    outcomes_path = write_table(result.outcomes, new_location(spark, "request-outcomes"))
+    saved = spark.read.parquet(outcomes_path).filter((F.col("endpoint") == "save-profile") & F.col("ok")).count()
+    return RequestReplayJob(table_path, outcomes_path, result.high_water + saved)
+
+
 def write_requests_replay(spark: SparkSession, tables_dir: str, high_water: int | None = None) -> DataFrame:
     """The profile table after the decoded request log, applied in arrival order."""
-    result = replay_requests(spark, tables_dir, high_water)
-    path = write_table(result.table.select(*PROFILE_COLUMNS), new_location(spark, "profiles"))
-    return spark.read.schema(PROFILE_SCHEMA).parquet(path)
+    job = run_request_replay(spark, tables_dir, high_water)
+    return spark.read.schema(PROFILE_SCHEMA).parquet(job.table_path)
 
 
 def write_request_outcomes(spark: SparkSession, tables_dir: str, high_water: int | None = None) -> DataFrame:

@@ -37,8 +37,10 @@ def test_request_log_replay(spark, data_dir, folder):
     profiles = _rows(spark, tables, "profiles")
     changes = models.requests_as_changes(_rows(spark, tables, "request_bodies"))
     hw = max(p["employee_id"] for p in profiles)
-    table, outcomes, _ = models.replay_changes(profiles, changes, hw)
-    assert _table(requests.write_requests_replay(spark, tables)) == table
+    table, outcomes, inserts = models.replay_changes(profiles, changes, hw)
+    job = requests.run_request_replay(spark, tables)
+    assert _table(spark.read.parquet(job.table_path)) == table
+    assert job.next_high_water == hw + inserts
     by_body = {c["body_id"]: outcomes[c["seq"]] for c in changes}
     got = {r["body_id"]: (r["status"], r["ok"], r["rows_affected"]) for r in requests.write_request_outcomes(spark, tables).collect()}
     assert got == {b: o[1:] for b, o in by_body.items()}
