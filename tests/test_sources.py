@@ -57,3 +57,14 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
 def test_single_page_is_a_top_k(spark, small):
     plan = _plan(listings.profile_landing_page(spark, small))
     assert "TakeOrderedAndProject" in plan and "limit=6" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [change_log.change_log_replay, change_log.change_log_outcomes, lookups.email_lookup_requests,
+     lookups.email_lookup_misses, requests.update_requests_apply, requests.delete_requests_apply],
+)
+def test_no_pairwise_joins(spark, small, job):
+    # Only substring search over listing requests compares every row with every request.
+    plan = _plan(job(spark, small))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
