@@ -26,7 +26,7 @@ def _union_find(pairs, nodes):
     return {n: find(n) for n in nodes}
 
 
-def test_identity_clusters_equal_union_find(spark, odd):
+def test_identity_clusters_equal_union_find(spark, odd, salt_small_keys):
     profiles = load(spark, odd, "profiles")
     rows = profiles.select("employee_id", "employee_email", "employee_pan").collect()
     groups = {}

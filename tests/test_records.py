@@ -107,7 +107,7 @@ def test_lookup_cases(spark):
     assert sorted(r["request_id"] for r in lookup_misses(table, asks).collect()) == [2, 3]
 
 
-def test_hot_key_join_matches_plain_join(spark):
+def test_hot_key_join_matches_plain_join(spark, salt_small_keys):
     # One address holds most rows on both sides, so the join must split it.
     profiles = spark.range(0, 400).select(
         F.col("id").alias("employee_id"), F.when(F.col("id") % 10 != 0, F.lit("desk@x")).otherwise(F.format_string("u%d@x", "id")).alias("employee_email")
@@ -116,6 +116,11 @@ def test_hot_key_join_matches_plain_join(spark):
         F.col("id").alias("request_id"), F.lit(None).cast("timestamp").alias("requested_at"),
         F.when(F.col("id") % 3 != 0, F.lit("DESK@x")).otherwise(F.format_string("u%d@x", "id")).alias("key_email"),
     )
+    from recordkit.operators.skew import split_keys
+
+    key = F.xxhash64(F.lower("key_email")).alias("h")
+    split_left, split_right = split_keys(asks.select(key), profiles.select(F.xxhash64(F.lower("employee_email")).alias("h")))
+    assert split_left or split_right
     got = lookup_many(profiles, asks)
     plain = asks.join(profiles, F.lower("key_email") == F.lower("employee_email")).select("request_id", "employee_id")
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0

@@ -183,7 +183,7 @@ def test_retried_request_applies_again(spark):
     assert table[6]["employee_username"] == "r" and table[7]["employee_username"] == "r"
 
 
-def test_replay_with_hot_key_and_hot_email_equals_model(spark):
+def test_replay_with_hot_key_and_hot_email_equals_model(spark, salt_small_keys):
     # Made-up log: key 7 draws a third of all writes and half the rows share one inbox.
     import random
 
