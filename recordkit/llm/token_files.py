@@ -17,11 +17,12 @@ system that Spark knows, and a task that fails leaves none behind.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -32,9 +33,7 @@ from pyspark.sql import functions as F
 BLOCK = 4096
 _HEAD = "<4sIIQQQ"
 _MAGIC = b"IDS1"
-#: A word of letters and the marks after it: the tokenizer never joins the two.
-_PLAIN = re.compile(r"([^\W\d_]+)([.,;:!?]*)")
-
+OTHER = "\0"
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """``bits`` bits of each id, the lowest first."""
@@ -117,8 +116,9 @@ def records(content: bytes) -> Iterator[Record]:
 class WordEncoder:
     """Ids of whole texts, exactly as the tokenizer gives them, with each different word encoded once.
 
-    For tokenizers that drop white space and never join characters across it.
-    ``most`` words are remembered at a time.
+    For tokenizers that drop white space, part letters from other characters
+    and normalise composed letters one by one.  A word of letters then goes
+    straight to the tokenizer's model.  ``most`` words are remembered at a time.
     """
 
     def __init__(self, tokenizer_file: str, most: int = 400_000):
@@ -126,37 +126,53 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.letters = _Letters(self.tokenizer)
         self.known: dict[bytes, bytes] = {}
+        self.marks: dict[str, bytes] = {}
         self.most = most
 
-    def _ids(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _of_text(self, text: str) -> bytes:
+        if text.isalpha() and is_normalized("NFC", text) and OTHER not in (spelled := text.translate(self.letters)):
+            return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "surrogatepass")
-        if (plain := _PLAIN.fullmatch(text)) and plain[2]:
-            ids = self._word(plain[1].encode()) + self._word(plain[2].encode())
-        else:
-            ids = self._ids(text)
-        if len(word) <= 64:
-            self.known[word] = ids
-        return ids
-
-    def _word(self, word: bytes) -> bytes:
-        ids = self.known.get(word)
-        return self._learn(word) if ids is None else ids
+        if (core := text.rstrip(".,;:!?")) != text and core.isalpha():
+            marks = text[len(core) :]
+            if marks not in self.marks:
+                self.marks[marks] = self._of_text(marks)
+            return self._of_text(core) + self.marks[marks]
+        return self._of_text(text)
 
     def __call__(self, text: str) -> np.ndarray:
         if len(self.known) > self.most:
             self.known.clear()
+            self.marks.clear()
         words = text.encode("utf-8", "surrogatepass").split()
-        try:
-            found = b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            found = b"".join(map(self._word, words))
+        new = {word: self._learn(word) for word in set(words).difference(self.known)}
+        self.known.update(new)
+        found = b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > 64:
+                del self.known[word]
         return np.frombuffer(found, dtype="<u4")
 
 
+class _Letters(dict):
+    """Code points to what the model spells them as, or to ``OTHER`` if normalising leaves more than letters."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        plain = self.tokenizer.normalizer.normalize_str(chr(letter))
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if plain.isalpha() else []
+        self[letter] = "".join(part for part, _ in parts) or OTHER
+        return self[letter]
+
+
 def write_tokens(
     documents: DataFrame, path: str, encoder: Callable[[], Callable[[str], np.ndarray]], vocabulary: int, end_id: int,
     record_ids: int = 1 << 20,
