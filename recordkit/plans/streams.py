@@ -23,7 +23,8 @@ from recordkit.workspace import new_location
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    return read_stream(spark, tables_dir, schema, file_pattern=f"{name}.parquet", max_files_per_trigger=max_files)
+    # A glob that only the table's own name matches: it may be one file or a folder of part files.
+    return read_stream(spark, f"{tables_dir}/{name}.parque[t]", schema, max_files_per_trigger=max_files)
 
 
 def run_change_stream(spark: SparkSession, tables_dir: str, high_water: int | None = None) -> str:
