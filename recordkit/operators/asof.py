@@ -23,36 +23,42 @@ from recordkit.operators.skew import balanced_join, split_keys
 
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Cuts of the seq axis: bucket = (seq - origin) div width.
+    """Cuts of the seq axis: bucket = (seq - low) div width + 1.
 
-    Seqs below the origin fall in bucket -1 and NULL seqs in bucket -2, so
-    bucket order follows seq order with NULL first.
+    Seqs from the origin to below ``low`` fall in bucket 0, those beyond the
+    last cut in bucket ``last``, those below the origin in bucket -1 and NULL
+    seqs in bucket -2, so bucket order follows seq order with NULL first.
     """
 
     origin: int
+    low: int
     width: int
+    last: int
 
     @staticmethod
-    def for_range(lo: int | None, hi: int | None, count: int) -> "SeqBuckets":
-        """About sqrt(count) buckets of about sqrt(count) seqs each."""
-        if lo is None or hi is None or count <= 0:
-            return SeqBuckets(0, 1)
+    def for_range(origin: int | None, low: int | None, high: int | None, count: int) -> "SeqBuckets":
+        """About sqrt(count) buckets between ``low`` and ``high``, and one beyond either end."""
+        if origin is None or low is None or high is None or count <= 0:
+            return SeqBuckets(0, 0, 1, 1)
         buckets = max(1, int(count**0.5))
-        span = int(hi) - int(lo) + 1
-        return SeqBuckets(int(lo), max(1, -(-span // buckets)))
+        return SeqBuckets(int(origin), int(low), max(1, -(-(int(high) - int(low) + 1) // buckets)), buckets + 1)
 
     @staticmethod
     def of(df: DataFrame, seq: str) -> "SeqBuckets":
-        """Summarise a seq column in one small aggregate (min, max, count)."""
-        row = df.agg(F.min(seq), F.max(seq), F.count(seq)).first()
-        return SeqBuckets.for_range(row[0], row[1], row[2])
+        """Summarise a seq column in one small aggregate.
+
+        The cuts span the middle 99 % of the seqs, so a few stray values don't widen them.
+        """
+        low, high = F.percentile_approx(seq, 0.005, 1000), F.percentile_approx(seq, 0.995, 1000)
+        return SeqBuckets.for_range(*df.agg(F.min(seq), low, high, F.count(seq)).first())
 
     def bucket(self, seq: str):
         s = F.col(seq)
         return (
             F.when(s.isNull(), F.lit(-2))
             .when(s < F.lit(self.origin), F.lit(-1))
-            .otherwise(F.expr(f"(`{seq}` - {self.origin}) div {self.width}"))
+            .when(s < F.lit(self.low), F.lit(0))
+            .otherwise(F.least(F.expr(f"(`{seq}` - {self.low}) div {self.width} + 1"), F.lit(self.last)))
             .cast("long")
         )
 
@@ -97,7 +103,8 @@ def next_after(
     per_bucket = left_marks.unionByName(r_min).groupBy(*jk).agg(
         F.min(_BMIN).alias(_BMIN), F.max(_HAS_LEFT).alias(_HAS_LEFT)
     )
-    later_w = Window.partitionBy(*keys).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
+    # What follows a row comes before it in descending order, where the minimum only has to be carried along.
+    later_w = Window.partitionBy(*keys).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
     later = (
         per_bucket.withColumn(_LATER, F.min(_BMIN).over(later_w)).filter(F.col(_HAS_LEFT)).select(*jk, _LATER)
     )
@@ -105,7 +112,7 @@ def next_after(
     # Within a bucket: events sort before left rows of equal seq (strictly after).
     inside = lb.filter(F.col(_B) >= 0).withColumn(_S, F.col(left_seq)).withColumn(_TAG, F.lit(1))
     events = r.filter(F.col(_B) >= 0).select(*jk, F.col(_RS).alias(_S), F.col(_RS).alias(_NEXT), F.lit(0).alias(_TAG))
-    within_w = Window.partitionBy(*jk).orderBy(_S, _TAG).rowsBetween(1, Window.unboundedFollowing)
+    within_w = Window.partitionBy(*jk).orderBy(F.desc(_S), F.desc(_TAG)).rowsBetween(Window.unboundedPreceding, -1)
     answered = (
         inside.withColumn(_NEXT, F.lit(None).cast("long"))
         .unionByName(events, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordkit.functions.text import too_long
-from recordkit.operators.ranking import number_by_buckets
+from recordkit.operators.ranking import number_rows
 from recordkit.operators.replay import replay
 from recordkit.schemas import (
     CHANGE_OPS,
@@ -48,10 +48,14 @@ def change_rejection(op: Column, employee_id: Column, key_email: Column, payload
     )
 
 
+def with_rejection(changes: DataFrame) -> DataFrame:
+    """The change log with ``reason``: why the replay will reject a change, or NULL."""
+    return changes.withColumn("reason", change_rejection(F.col("op"), F.col(PROFILE_KEY), F.col("key_email"), TEXT))
+
+
 def check_changes(changes: DataFrame) -> DataFrame:
     """Changes the replay will reject: seq, op as given, reason."""
-    reason = change_rejection(F.col("op"), F.col(PROFILE_KEY), F.col("key_email"), TEXT)
-    return changes.select("seq", "op", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return with_rejection(changes).select("seq", "op", "reason").filter(F.col("reason").isNotNull())
 
 
 def normalise_changes(changes: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def distinct_requests(lines: DataFrame) -> DataFrame:
 def sequence_requests(requests: DataFrame) -> DataFrame:
     """Number distinct requests 1..n in (received_at, body_id) order, as ``seq``."""
     order = [F.col("received_at").asc_nulls_first(), F.col("body_id").asc()]
-    return number_by_buckets(requests, order, F.unix_micros("received_at"), out="seq")
+    return number_rows(requests, order, out="seq")
 
 
 def normalise_requests(sequenced: DataFrame) -> DataFrame:
@@ -138,7 +142,7 @@ def normalise_forms(forms: DataFrame) -> DataFrame:
     """
     profiles = form_to_profile(forms)
     order = [F.col("submitted_at").asc_nulls_first(), F.col("submission_id").asc()]
-    sequenced = number_by_buckets(profiles, order, F.unix_micros("submitted_at"), out="seq")
+    sequenced = number_rows(profiles, order, out="seq")
     op = F.when(F.col(PROFILE_KEY).isNull(), F.lit("insert")).otherwise(F.lit("update"))
     return sequenced.select(
         "seq",

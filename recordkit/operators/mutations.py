@@ -26,18 +26,15 @@ def assign_ids(
     high_water: int,
     order: list[Column] | None = None,
     key: str = KEY,
-    bucket_source: Column | None = None,
 ) -> DataFrame:
     """Give rows keys high_water+1, high_water+2, ... in ``order`` (default seq).
 
-    When ``order`` starts with a numeric key, pass it as ``bucket_source``
-    (default: seq) to number by ranges of it, which needs no checkpoint.
+    A seq is unique, so rows are numbered by ranges of it, which needs no
+    checkpoint; any other order is numbered by rank.
     """
-    if order is None:
-        order, bucket_source = [F.col("seq").asc()], F.col("seq")
     base = rows.drop(key) if key in rows.columns else rows
-    if bucket_source is not None:
-        numbered = number_by_buckets(base, order, bucket_source, out="_k")
+    if order is None:
+        numbered = number_by_buckets(base, [F.col("seq").asc()], F.col("seq"), out="_k")
     else:
         numbered = number_rows(base, order, out="_k")
     return numbered.withColumn(key, F.lit(high_water).cast("long") + F.col("_k")).drop("_k")

@@ -78,8 +78,8 @@ def number_by_buckets(
 ) -> DataFrame:
     """1-based position in ``order`` when ``order`` starts with a numeric key.
 
-    ``bucket_source`` is that key as a number (a seq, or a timestamp in
-    microseconds).  Rows are cut into about sqrt(n) ranges of it; each range
+    ``bucket_source`` is that key as a number that few rows share, such as a
+    seq; use ``number_rows`` where many may be equal, as with time stamps.  Rows are cut into about sqrt(n) ranges of it; each range
     is numbered by a window of its own, and each range's first number comes
     from a running sum over the per-range counts, a table with one row per
     range, so its size is known before it is broadcast.  Everything is

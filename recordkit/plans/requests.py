@@ -119,7 +119,6 @@ def run_save_ingest(spark: SparkSession, tables_dir: str, high_water: int | None
         checked.filter(F.col("reason").isNull()).select("body_id", "received_at", *TEXT),
         hw,
         arrival_order(),
-        bucket_source=F.unix_micros("received_at"),
     )
     table_path = write_table(
         profiles.select(*PROFILE_COLUMNS).unionByName(accepted.select(*PROFILE_COLUMNS)), new_location(spark, "profiles")

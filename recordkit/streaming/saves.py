@@ -56,7 +56,6 @@ def stream_save_requests(
             checked.filter(F.col("reason").isNull()).select("body_id", "received_at", *TEXT),
             hw,
             [F.col("received_at").asc_nulls_first(), F.col("body_id").asc()],
-            bucket_source=F.unix_micros("received_at"),
         )
         added = accepted.select(*PROFILE_COLUMNS)
         versions.commit(batch_id, table.select(*PROFILE_COLUMNS).unionByName(added), None, hw + added.count())
