@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A cell sorts as a number when its whole text matches this pattern.
-NUMBER_PATTERN = r"^-?[0-9]+([.][0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+([.][0-9]+)?\z"
 
 # Search terms: a double-quoted phrase, or a run of characters other than space.
 TERM_PATTERN = r'"[^"]+"|[^ ]+'
@@ -90,8 +90,20 @@ def is_number_cell(cell: Column) -> Column:
 
 
 def number_key(cell: Column) -> Column:
-    """Numeric sort value of a cell, NULL (lowest) when it is not a number."""
-    return F.when(is_number_cell(cell), cell.try_cast("double"))
+    """Sort value of a number of any length, NULL (lowest) when the cell is not a number.
+
+    A text that sorts as the numbers do: the sign, how many digits stand before
+    the point, and the digits without needless zeros.  Below zero, where more
+    means less, lengths and digits are turned round.  Equal numbers give equal
+    texts, however they are written.
+    """
+    whole = F.regexp_replace(F.regexp_extract(cell, "^-?0*([0-9]*)", 1), "^$", "0")
+    part = F.regexp_extract(cell, "[.]([0-9]*?)0*$", 1)
+    digits = F.concat(whole, F.lit("."), part)
+    above = F.concat(F.lit("1"), F.lpad(F.length(whole).cast("string"), 10, "0"), digits)
+    length = F.lpad((F.lit(9_999_999_999) - F.length(whole)).cast("string"), 10, "0")
+    below = F.concat(F.lit("0"), length, F.translate(digits, "0123456789", "9876543210"), F.lit("~"))
+    return F.when(is_number_cell(cell), F.when(cell.startswith("-") & (digits != "0."), below).otherwise(above))
 
 
 def text_key(cell: Column) -> Column:

@@ -143,6 +143,8 @@ def page_rows(rows: DataFrame, sort_cols: list[Column], page: int, size: int) ->
     if size == -1:
         return number_rows(rows, sort_cols)
     offset = page * size
+    if offset + size >= 1 << 63:  # beyond any number of rows
+        return rows.withColumn("position", F.lit(None).cast("long")).limit(0)
     if offset + size > TOP_K_LIMIT:
         numbered = number_rows(rows, sort_cols)
         return numbered.filter((F.col("position") > offset) & (F.col("position") <= offset + size))
@@ -175,9 +177,9 @@ def page_figures(total: Column, filtered: Column, page: Column, size: Column) ->
     """
     valid = (page >= 0) & ((size >= 1) | (size == -1))
     all_rows = size == -1
-    offset = F.when(all_rows, F.lit(0)).otherwise(page * size)
-    end = F.when(all_rows, filtered).otherwise(F.least(filtered, (page + 1) * size))
-    shows = valid & (filtered > offset) & (~all_rows | (page == 0))
+    offset = F.when(all_rows, F.lit(0)).otherwise(F.try_multiply(page, size))
+    end = F.when(all_rows, filtered).otherwise(F.least(filtered, F.try_multiply(F.try_add(page, F.lit(1)), size)))
+    shows = valid & F.coalesce(filtered > offset, F.lit(False)) & (~all_rows | (page == 0))
     first = F.when(shows, offset + 1).otherwise(F.lit(0))
     last = F.when(shows, end).otherwise(F.lit(0))
     pages = (

@@ -105,7 +105,7 @@ def value_ranks(rows_by_listing: dict[str, DataFrame], pairs: list[tuple[str, st
                     F.lit(name).alias("listing"),
                     F.lit(column).alias("_column"),
                     F.col(listing.key).alias("row_key"),
-                    (number_key(cell) if is_number else F.lit(None).cast("double")).alias("_num"),
+                    (number_key(cell) if is_number else F.lit(None).cast("string")).alias("_num"),
                     (F.lit(None).cast("string") if is_number else text_key(cell)).alias("_txt"),
                 )
             )
@@ -141,7 +141,9 @@ def listing_request_pages(requests: DataFrame, rows_by_listing: dict[str, DataFr
         return requests.select("request_id", F.lit(None).cast("long").alias("position"), F.lit(None).cast("long").alias("row_key")).limit(0)
     # Both the top-k and the full numbering read the ranks; compute them once.
     ranks = materialize(value_ranks(rows_by_listing, pairs))
-    depth = F.when(F.col("page_size") >= 1, (F.col("page") + 1) * F.col("page_size"))
+    # NULL where the page lies beyond any number of rows.
+    depth = F.when(F.col("page_size") >= 1, F.try_multiply(F.try_add("page", F.lit(1)), "page_size"))
+    before = F.try_multiply("page", "page_size")
     shallow_requests = valid.filter(depth <= TOP_K_DEPTH)
     deep_requests = valid.filter(depth.isNull() | (depth > TOP_K_DEPTH))
     limit = shallow_requests.agg(F.max(depth)).first()[0] or 0
@@ -160,7 +162,7 @@ def listing_request_pages(requests: DataFrame, rows_by_listing: dict[str, DataFr
         numbered = numbered.unionByName(rest.select(*cols))
     shown = numbered.filter(
         (F.col("page_size") == -1)
-        | ((F.col("position") > F.col("page") * F.col("page_size")) & (F.col("position") <= (F.col("page") + 1) * F.col("page_size")))
+        | ((F.col("position") > before) & (F.col("position") - before <= F.col("page_size")))
     )
     return shown.select("request_id", F.col("position").cast("long"), F.col("row_key").cast("long"))
 

@@ -30,7 +30,10 @@ def _type_of(v: Column, key: str) -> Column:
 
 def decode_profiles_json(df: DataFrame, column: str = "body") -> DataFrame:
     """Add employee_id, the 16 profile columns and ``malformed`` decoded from a JSON column."""
-    v = F.try_parse_json(F.col(column))
+    # Parsed as the first of two elements: text after the body's end would come between them or break the array.
+    mark = F.xxhash64(column)
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("\n,"), mark.cast("string"), F.lit("]")))
+    v = F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.variant_get(both, "$[0]", "variant"))
     nested = reduce(
         lambda a, b: a | b,
         [F.coalesce(_type_of(v, k).rlike("^(OBJECT|ARRAY)"), F.lit(False)) for k in PROFILE_COLUMNS],
