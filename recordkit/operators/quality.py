@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordkit.functions.text import email_key
-from recordkit.operators.skew import balanced_join, split_keys
+from recordkit.operators.components import connected_components
+from recordkit.operators.skew import balanced_join
 from recordkit.schemas import PROFILE_KEY
 from recordkit.workspace import materialize
 
@@ -54,35 +55,16 @@ def identity_links(profiles: DataFrame) -> DataFrame:
 def identity_clusters(profiles: DataFrame) -> DataFrame:
     """Connected components of profiles linked by shared e-mail or PAN.
 
-    Min-label propagation over the profile-attribute graph: each round an
-    attribute takes the least label of its profiles (a partial aggregate),
-    then each profile the least label of its attributes.  Labels only fall,
-    so the loop ends when a round changes nothing.  Each round's labels are
-    checkpointed, which keeps plans small and makes a round restartable.
-    Attributes held by a large share of profiles are joined with salting.
+    Each profile is linked to the least profile that shares one of its
+    attributes; the components of those links are the clusters, found in
+    rounds that grow with the logarithm of the longest chain.  Attributes held
+    by a large share of profiles are joined with salting.
     """
-    links = materialize(identity_links(profiles))
-    labels = materialize(profiles.select(KEY, F.col(KEY).alias("label")))
-    attr_hash = links.select(F.xxhash64("attr").alias("h"))
-    split = split_keys(attr_hash, attr_hash)
-    while True:
-        attr_labels = (
-            links.join(labels, KEY).groupBy("attr").agg(F.min("label").alias("attr_label"))
-        )
-        offered = balanced_join(
-            links, attr_labels, F.col("attr"), F.col("attr"), "inner", left_spread=F.col(KEY), split=split
-        ).groupBy(KEY).agg(F.min("attr_label").alias("offer"))
-        updated = materialize(
-            labels.join(offered, KEY, "left").select(
-                KEY,
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-            )
-        )
-        changed = updated.filter(F.col("changed")).count()
-        labels = updated.select(KEY, "label")
-        if changed == 0:
-            return labels.select(KEY, F.col("label").alias("cluster_id"))
+    attributes = materialize(identity_links(profiles))
+    first = attributes.groupBy("attr").agg(F.min(KEY).alias("first"))
+    links = balanced_join(attributes, first, F.col("attr"), first["attr"], "inner", left_spread=F.col(KEY)).select(KEY, "first")
+    groups = connected_components(links, KEY, "first").withColumnRenamed("node", KEY)
+    return profiles.select(KEY).join(groups, KEY, "left").select(KEY, F.coalesce("component", KEY).alias("cluster_id"))
 
 
 def _normalised_name_address(profiles: DataFrame) -> DataFrame:
