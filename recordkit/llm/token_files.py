@@ -34,15 +34,21 @@ BLOCK = 4096
 _HEAD = "<4sIIQQQ"
 _MAGIC = b"IDS1"
 OTHER = "\0"
+#: Widths of whole bytes, which need no work on bits.
+_WHOLE = {8: "<u1", 16: "<u2", 32: "<u4"}
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """``bits`` bits of each id, the lowest first."""
+    if bits in _WHOLE:
+        return ids.astype(_WHOLE[bits]).tobytes()
     spread = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(spread[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(data: bytes | memoryview, bits: int, first: int, count: int) -> np.ndarray:
     """Ids first..first+count-1 of what ``pack`` returned."""
+    if bits in _WHOLE:
+        return np.frombuffer(data, _WHOLE[bits], count, first * bits // 8).astype("<u4")
     start, end = first * bits, (first + count) * bits
     near = np.frombuffer(data, np.uint8, -(-end // 8) - start // 8, start // 8)
     spread = np.zeros((count, 32), dtype=np.uint8)
