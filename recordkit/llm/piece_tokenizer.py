@@ -69,6 +69,10 @@ class PieceModel:
             raise ValueError("the model has pieces that run across words or lines")
         # No piece joins what these words hold with what stands around them.
         self.word = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
+        self.beginnings = {piece[:n] for piece in self.edges for n in range(1, len(piece) + 1)}
+        joined = {b for p in long_pieces for a, b in zip(p, p[1:]) if a.isalnum()}
+        #: Marks that no piece joins to a letter or digit before them.
+        self.marks = "".join(c for c in ".,;:!?" if c not in joined)
         self.stable: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         self.most = most
@@ -146,36 +150,42 @@ class PieceModel:
 
     def _of_word(self, word: str) -> bytes:
         """The one path through a word, searched with the longest pieces first."""
-        ids = self.known.get(word)
-        if ids is not None:
-            return ids
-        edges, stable, longest, size = self.edges, self._stable, self.longest, len(word)
+        core = word.rstrip(self.marks)
+        if core != word and core[-1:].isalnum():
+            return self._known(core) + self._known(word[len(core) :])
+        edges, stable, beginnings, size = self.edges, self._stable, self.beginnings, len(word)
         pieces: list[str] = []
         closed: set[tuple[int, int]] = set()
-        start, end = 0, min(size, longest)
+        start = end = 0
         while start < size:
-            piece = word[start:end]
-            if end == start:  # no piece goes on from here
-                end = start
-                start -= len(pieces.pop())
-                closed.add((start, end))
-                end -= 1
-            elif (piece in edges or end == start + 1) and (start, end) not in closed and (not pieces or stable(pieces[-1], piece)):
-                pieces.append(piece)
-                start, end = end, min(size, end + longest)
-            else:
+            if end == start:
+                end += 1
+                while end < size and word[start : end + 1] in beginnings:
+                    end += 1
+            while end > start:
+                piece = word[start:end]
+                if (piece in edges or end == start + 1) and (start, end) not in closed and (not pieces or stable(pieces[-1], piece)):
+                    pieces.append(piece)
+                    start = end
+                    break
                 end -= 1
-        ids = self._ids(pieces)
-        if size <= 64:
-            self.known[word] = ids
+            else:  # no piece goes on from here: give up the one before and try a shorter one
+                closed.add((start - len(pieces[-1]), start))
+                start -= len(pieces.pop())
+        return self._ids(pieces)
+
+    def _known(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self._of_word(word)
+            if len(word) <= 64:
+                self.known[word] = ids
         return ids
 
     def _of_words(self, text: str) -> bytes:
         words = self.word.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            return b"".join(map(self._of_word, words))
+        new = {word: self._known(word) for word in set(words).difference(self.known)}
+        return b"".join([new[w] if w in new else self.known[w] for w in words] if new else map(self.known.__getitem__, words))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
