@@ -85,8 +85,7 @@ def good_documents(spark: SparkSession, documents: DataFrame, tables: str) -> Da
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The five vectors with the greatest inner product with each fiftieth vector, in steps of 1/256."""
-    steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 256).cast("double"))
-    vectors = _table(spark, tables, "embeddings").select("vec_id", steps.alias("values"))
+    vectors = _table(spark, tables, "embeddings").select("vec_id", vector_search.in_steps(F.col("embedding"), 256).alias("values"))
     return vector_search.search(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 

@@ -52,7 +52,7 @@ class PieceModel:
     ``most`` words are remembered at a time.
     """
 
-    def __init__(self, model_file: str, most: int = 300_000):
+    def __init__(self, model_file: str, most: int = 200_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -76,11 +76,15 @@ class PieceModel:
         self.stable: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         self.most = most
-        self.spelled = [b""] * len(every)
+        spelled = [b""] * len(every)
         for piece, i in self.ids.items():
-            self.spelled[i] = piece.replace(SPACE, " ").encode()
+            spelled[i] = piece.replace(SPACE, " ").encode()
         for b, i in bytes_at.items():
-            self.spelled[i] = bytes([b])
+            spelled[i] = bytes([b])
+        #: The bytes of all pieces, and where each piece has its own.
+        self.letters = np.frombuffer(b"".join(spelled), np.uint8)
+        self.lengths = np.array([len(x) for x in spelled])
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
         """The parts that stand at the left and the right end while the piece is merged from its characters.
@@ -196,7 +200,14 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; the mark U+2581 comes back as a blank."""
-        return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        parts = []
+        for at in range(0, len(ids), 1 << 18):
+            some = ids[at : at + (1 << 18)]
+            lengths = self.lengths[some]
+            ends = np.cumsum(lengths)
+            places = np.repeat(self.starts[some] - ends + lengths, lengths) + np.arange(ends[-1])
+            parts.append(self.letters[places].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")[1:]
 
     def _word_starts(self, text: str, low: int, high: int) -> tuple[int, int] | None:
         """The first and last place where a word starts, from ``low`` to before ``high``."""
@@ -261,6 +272,13 @@ def best_states(matrices: list[Matrix]) -> list[State]:
     return [*states, (0, 0)][::-1]
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The batches in smaller parts, whose ids take less memory at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def encode_documents(documents: DataFrame, model_file: str, chunk: int = 32_768) -> DataFrame:
     """(doc_id, ids) of every document: the ids that SentencePiece gives its text.
 
@@ -274,7 +292,7 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = 32_768)
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": [model.encode(t or "") for t in batch["text"]]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -326,7 +344,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     model = PieceModel(model_file)
 
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=[model.decode(ids) for ids in batch["ids"]])
 
     return encoded.select("doc_id", "ids").mapInPandas(decoded, "doc_id long, ids array<int>, text string")

@@ -188,7 +188,7 @@ def without_copies(texts: list[str]) -> np.ndarray:
 def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     """Learn the lexicon from all texts and the weights from lexicons that did not see the text at hand."""
     single = without_copies(texts)
-    texts, labels, weights = [texts[i] for i in single], labels[single], weights[single] / max(weights.mean(), 1e-9)
+    texts, labels, weights = [texts[i] for i in single], labels[single], weights[single] / (weights.mean() if len(weights) else 1)
     half = np.arange(len(texts)) % 2
     features = np.zeros((len(texts), 5))
     for part in (0, 1):

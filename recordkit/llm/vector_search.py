@@ -77,6 +77,14 @@ def finite(values: Column) -> Column:
     return F.coalesce((F.size(values) > 0) & whole, F.lit(False))
 
 
+def in_steps(embedding: Column, steps: int) -> Column:
+    """Each value as the number of whole 1/``steps`` below it; NULL unless all values are finite."""
+    values = embedding.cast("array<double>")
+    # Greater values have no fraction, and would not fit the long that floor gives.
+    whole = F.transform(values, lambda x: F.when(F.abs(x * steps) < _EXACT, F.floor(x * steps).cast("double")).otherwise(x * steps))
+    return F.when(finite(values), whole)
+
+
 def search(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = 4096, query_rows: int = 512) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors with the greatest inner product with each query.
 
