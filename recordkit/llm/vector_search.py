@@ -93,7 +93,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = 4
     Rows with a NULL id or values that aren't all finite take no part.  Ties go to
     the smaller id; fewer than k others give fewer rows.  Shorter vectors count
     as padded with zeros; of rows with one id only the first answers.  Scores
-    are exact, and stop at the limits of a long.  Blocks of queries meet
+    are exact up to the limits of a long, where they end.  Blocks of queries meet
     blocks of vectors, so neither side is ever in one place.
     """
     rows = vectors.filter(F.col("vec_id").isNotNull() & finite(F.col("values"))).groupBy("vec_id").agg(F.min("values").alias("values"))

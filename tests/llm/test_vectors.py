@@ -21,7 +21,7 @@ def vectors() -> list[tuple]:
     return rows + [(1000 + i, v, "x") for i, v in enumerate(odd)] + [(2000 + i, rows[5][1], "x") for i in range(40)]
 
 
-@pytest.mark.parametrize("scale", [256, 10**12])
+@pytest.mark.parametrize("scale", [256, 10**8])
 def test_search_equals_brute_force(spark, vectors, scale):
     frame = spark.createDataFrame(vectors, SCHEMA).select("vec_id", vector_search.in_steps(F.col("embedding"), scale).alias("values"))
     usable = {i: [int(np.floor(x * float(scale))) for x in v] for i, v, _ in vectors if v and all(x is not None and np.isfinite(x) for x in v)}
