@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -26,6 +27,12 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 
+#: One more than the greatest code point.
+CODES = 0x110000
+
+#: Words of up to so many known characters are searched together.
+SHORT = 64
+
 #: A piece that lies across a cut or ends at it: its start and end, counted from the cut.
 State = tuple[int, int]
 #: Best scores between states at two cuts; pairs that aren't there score minus infinity.
@@ -49,7 +56,7 @@ def combine(left: Matrix, right: Matrix) -> Matrix:
 class PieceModel:
     """Pieces and merge scores of a SentencePiece BPE model file without text normalisation.
 
-    ``most`` words are remembered at a time.
+    About ``most`` words and as many pairs of pieces are remembered at a time.
     """
 
     def __init__(self, model_file: str, most: int = 300_000):
@@ -67,12 +74,11 @@ class PieceModel:
         long_pieces = [p for p in self.ids if len(p) > 1]
         if any(SPACE in p.lstrip(SPACE) for p in long_pieces) or any("\n" in p for p in long_pieces):
             raise ValueError("the model has pieces that run across words or lines")
-        # No piece joins what these words hold with what stands around them.
+        #: No piece joins what these words hold with what stands around them.
         self.word = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
-        self.beginnings = {piece[:n] for piece in self.edges for n in range(1, len(piece) + 1)}
-        joined = {b for p in long_pieces for a, b in zip(p, p[1:]) if a.isalnum()}
-        #: Marks that no piece joins to a letter or digit before them.
-        self.marks = "".join(c for c in ".,;:!?" if c not in joined)
+        self.letters_known = {p for p in self.ids if len(p) == 1}
+        self._number_beginnings()
+        self._number_merges()
         self.stable: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         self.most = most
@@ -86,6 +92,40 @@ class PieceModel:
         self.lengths = np.array([len(x) for x in spelled])
         self.starts = np.cumsum(self.lengths) - self.lengths
 
+    def _number_beginnings(self) -> None:
+        """Numbers whatever a piece begins with, so that arrays can be searched for pieces one character at a time."""
+        self.beginnings = ["", *sorted({piece[:n] for piece in self.edges for n in range(1, len(piece) + 1)}, key=len)]
+        numbers = {beginning: i for i, beginning in enumerate(self.beginnings)}
+        #: Steps from one beginning to the next longer one, which has the number of the step plus one.
+        self.steps = pd.Index([numbers[b[:-1]] * CODES + ord(b[-1]) for b in self.beginnings[1:]], dtype="int64")
+        self.whole = np.array([b in self.edges for b in self.beginnings])
+        self.numbered_ids = np.array([self.ids.get(b, 0) for b in self.beginnings], dtype=np.int32)
+
+    def _number_merges(self) -> None:
+        """Lays out the parts at the ends of all numbered pieces, and what two parts merge into, as arrays."""
+        parts = {part: i for i, part in enumerate({part for edges in self.edges.values() for side in edges for part, _ in side})}
+        self.parts = len(parts)
+
+        def laid_out(side: int) -> tuple[np.ndarray, ...]:
+            ends = [self.edges[b][side] if b in self.edges else [] for b in self.beginnings]
+            counts = np.array([len(x) for x in ends])
+            numbers, scores = zip(*((parts[part], score) for x in ends for part, score in x))
+            return np.cumsum(counts) - counts, counts, np.array(numbers), np.array(scores)
+
+        self.left_parts, self.right_parts = laid_out(0), laid_out(1)
+        merges = {
+            parts[piece[:n]] * self.parts + parts[piece[n:]]: score
+            for piece, score in self.scores.items() for n in range(1, len(piece)) if piece[:n] in parts and piece[n:] in parts
+        }
+        self.merges = pd.Index(list(merges), dtype="int64")
+        #: The last score is for parts that don't merge, which the index finds at -1.
+        self.merge_scores = np.array([*merges.values(), NEVER])
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """Pairs of numbered pieces met lately, each times two, plus one if they are stable."""
+        return np.full(1 << 20, -1)
+
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
         """The parts that stand at the left and the right end while the piece is merged from its characters.
 
@@ -152,51 +192,98 @@ class PieceModel:
             end = last[end]
         return self._ids(reversed(pieces))
 
-    def _of_word(self, word: str) -> bytes:
-        """The one path through a word, searched with the longest pieces first."""
-        core = word.rstrip(self.marks)
-        if core != word and core[-1:].isalnum():
-            return self._known(core) + self._known(word[len(core) :])
-        edges, stable, beginnings, size = self.edges, self._stable, self.beginnings, len(word)
-        pieces: list[str] = []
-        closed: set[tuple[int, int]] = set()
-        start = end = 0
-        while start < size:
-            if end == start:
-                end += 1
-                while end < size and word[start : end + 1] in beginnings:
-                    end += 1
-            while end > start:
-                piece = word[start:end]
-                if (piece in edges or end == start + 1) and (start, end) not in closed and (not pieces or stable(pieces[-1], piece)):
-                    pieces.append(piece)
-                    start = end
-                    break
-                end -= 1
-            else:  # no piece goes on from here: give up the one before and try a shorter one
-                closed.add((start - len(pieces[-1]), start))
-                start -= len(pieces.pop())
-        return self._ids(pieces)
-
-    def _known(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self._of_word(word)
-            if len(word) <= 64:
-                self.known[word] = ids
-        return ids
-
-    def _of_words(self, text: str) -> bytes:
-        words = self.word.findall(text)
-        new = {word: self._known(word) for word in set(words).difference(self.known)}
-        return b"".join([new[w] if w in new else self.known[w] for w in words] if new else map(self.known.__getitem__, words))
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
+    def _compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_stable`` for arrays of numbered pieces; with nothing on its left, every piece is stable."""
+        (left_at, left_count, left_part, left_until), (right_at, right_count, right_part, right_until) = self.right_parts, self.left_parts
+        many = left_count[left] * right_count[right]
+        pair = np.repeat(np.arange(len(left)), many)
+        row, column = np.divmod(np.arange(len(pair)) - np.repeat(np.cumsum(many) - many, many), right_count[right][pair])
+        a, b = left_at[left][pair] + row, right_at[right][pair] + column
+        score = self.merge_scores[self.merges.get_indexer(left_part[a] * self.parts + right_part[b])]
+        joined = (score > left_until[a]) & (score >= right_until[b]) & (score > NEVER)
+        return np.bincount(pair[joined], minlength=len(left)) == 0
+
+    def _all_stable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_compare`` that remembers the pairs met lately."""
+        pairs = left * len(self.beginnings) + right
+        slots = pairs * 0x9E3779B1 >> 32 & len(self.pairs) - 1
+        found = self.pairs[slots]
+        new = np.flatnonzero(found >> 1 != pairs)
+        if len(new):
+            found[new] = pairs[new] * 2 + self._compare(left[new], right[new])
+            self.pairs[slots[new]] = found[new]
+        return found & 1 == 1
+
+    def _pieces_in(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, lengths and numbers of all pieces in the characters; ``ends`` says where the word of each character ends."""
+        at, number = np.arange(len(codes)), np.zeros(len(codes), dtype=np.int64)
+        found = []
+        for size in range(1, self.longest + 1):
+            number = self.steps.get_indexer(number * CODES + codes[at + size - 1]) + 1
+            at, number = at[number > 0], number[number > 0]
+            whole = self.whole[number]
+            found.append((at[whole], np.full(whole.sum(), size), number[whole]))
+            more = at + size < ends[at]
+            at, number = at[more], number[more]
+        starts, sizes, numbers = map(np.concatenate, zip(*found))
+        return starts, sizes, numbers
+
+    def _of_short_words(self, words: list[str]) -> list[bytes]:
+        """The paths through many words at once, one more character of all words at a time."""
+        sizes = np.array([len(word) for word in words])
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.int32).astype(np.int64)
+        word_ends = np.cumsum(sizes)
+        starts, lengths, pieces = self._pieces_in(codes, np.repeat(word_ends, sizes))
+        # A word of n characters has n + 1 places where pieces may start or end.
+        first = word_ends - sizes + np.arange(len(words))
+        word = np.repeat(np.arange(len(words)), sizes)[starts]
+        begins = starts + word
+        ends = begins + lengths
+        reach = (ends - first[word]).astype(np.uint8)
+        order = np.argsort(reach, kind="stable")
+        begins, ends, pieces = begins[order], ends[order], pieces[order]
+        last, origin = np.full(len(codes) + len(words), -1), np.zeros(len(codes) + len(words), dtype=np.int64)
+        last[first] = 0
+        limits = np.cumsum(np.bincount(reach))
+        for low, high in zip(limits, limits[1:]):
+            before = last[begins[low:high]]
+            good = np.flatnonzero(before >= 0)
+            good = low + good[self._all_stable(before[good], pieces[low:high][good])]
+            last[ends[good]], origin[ends[good]] = pieces[good], begins[good]
+        used = np.zeros(len(last), dtype=bool)
+        at = first + sizes
+        while len(at):
+            used[at] = True
+            at = origin[at]
+            at = at[last[at] > 0]
+        ids = self.numbered_ids[last[used]].tobytes()
+        stops = (np.add.reduceat(used, first, dtype=np.int64).cumsum() * 4).tolist()
+        return [ids[a:b] for a, b in zip([0, *stops], stops)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remembers the ids of words."""
+        short = []
+        for word in words.difference(self.known):
+            if len(word) <= SHORT and self.letters_known.issuperset(word):
+                short.append(word)
+            else:
+                self.known[word] = self._spell(word, self._paths(word, 0, "", len(word)), 0, len(word))
+        if short:
+            self.known.update(zip(short, self._of_short_words(short)))
+
+    def _of_words(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts in which no piece runs across the ends."""
         if len(self.known) > self.most:
             self.known.clear()
+        if len(self.stable) > self.most:
             self.stable.clear()
-        return np.frombuffer(self._of_words(marked(text)) if text else b"", dtype=np.int32)
+        words = [self.word.findall(text) for text in texts]
+        self._learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, some)) for some in words]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        return [np.frombuffer(ids, dtype=np.int32) for ids in self._of_words([marked(text) if text else "" for text in texts])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; the mark U+2581 comes back as a blank."""
@@ -252,7 +339,7 @@ class PieceModel:
             return self._spell(text, last, start, stop)
         first, final = words
         head = self._spell(text, self._paths(text, start, piece, first), start, first)
-        return head + self._of_words(text[first:final]) + self._spell(text, self._paths(text, final, "", end), final, stop)
+        return head + self._of_words([text[first:final]])[0] + self._spell(text, self._paths(text, final, "", end), final, stop)
 
 
 def marked(text: str) -> str:
@@ -272,7 +359,7 @@ def best_states(matrices: list[Matrix]) -> list[State]:
     return [*states, (0, 0)][::-1]
 
 
-def _slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 100) -> Iterator[pd.DataFrame]:
     """The batches in smaller parts, whose ids take less memory at once."""
     for batch in batches:
         for at in range(0, len(batch), rows):
@@ -293,7 +380,7 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = 32_768)
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _slices(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": [model.encode(t or "") for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": model.encode([t or "" for t in batch["text"]])})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Chunks with enough text around them for any piece that lies across their ends."""

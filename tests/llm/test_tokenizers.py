@@ -38,7 +38,7 @@ def words() -> str:
 def test_pieces_equal_the_library(pieces):
     model, library = piece_tokenizer.PieceModel(pieces), SentencePieceProcessor(model_file=pieces)
     for text in _texts(500):
-        ids = model.encode(text)
+        (ids,) = model.encode([text])
         assert ids.tolist() == library.encode(text)
         assert model.decode(ids) == text
 
