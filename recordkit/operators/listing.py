@@ -27,10 +27,6 @@ from recordkit.functions.text import (
 from recordkit.operators.ranking import number_rows
 from recordkit.schemas import FIXED_JOB_ROW, JOB_KEY, JOB_TEXT_COLUMNS, PROFILE_KEY
 
-# Pages whose last row is deeper than this are numbered with a distributed sort
-# instead of a top-k that would merge offset + size rows from every task.
-TOP_K_LIMIT = 10_000
-
 
 @dataclass(frozen=True)
 class Listing:
@@ -136,8 +132,12 @@ def page_is_valid(page: int, size: int) -> bool:
     return page >= 0 and (size >= 1 or size == -1)
 
 
-def page_rows(rows: DataFrame, sort_cols: list[Column], page: int, size: int) -> DataFrame:
-    """One zero-based page of sorted rows with a one-based ``position``; size -1 is all rows."""
+def page_rows(rows: DataFrame, sort_cols: list[Column], page: int, size: int, top_k: int = 10_000) -> DataFrame:
+    """One zero-based page of sorted rows with a one-based ``position``; size -1 is all rows.
+
+    Pages that end within the first ``top_k`` rows are taken as a top-k, which merges
+    that many rows from every task; deeper pages are numbered with a distributed sort.
+    """
     if not page_is_valid(page, size) or (size == -1 and page > 0):
         return rows.withColumn("position", F.lit(None).cast("long")).limit(0)
     if size == -1:
@@ -145,7 +145,7 @@ def page_rows(rows: DataFrame, sort_cols: list[Column], page: int, size: int) ->
     offset = page * size
     if offset + size >= 1 << 63:  # beyond any number of rows
         return rows.withColumn("position", F.lit(None).cast("long")).limit(0)
-    if offset + size > TOP_K_LIMIT:
+    if offset + size > top_k:
         numbered = number_rows(rows, sort_cols)
         return numbered.filter((F.col("position") > offset) & (F.col("position") <= offset + size))
     top = rows.orderBy(*sort_cols).offset(offset).limit(size)

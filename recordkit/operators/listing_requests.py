@@ -34,14 +34,6 @@ from recordkit.operators.listing import LISTINGS, infer_sort_types, page_figures
 from recordkit.operators.ranking import number_rows
 from recordkit.workspace import materialize
 
-# Most requests broadcast to every task at once.
-MAX_BROADCAST_REQUESTS = 50_000
-
-# Requests whose last shown row is at most this deep are answered with a
-# per-request top-k that Spark applies before the shuffle; deeper pages and
-# "all rows" use the distributed numbering.
-TOP_K_DEPTH = 1_000
-
 
 def _with_defaults(requests: DataFrame) -> DataFrame:
     """Resolve the sort column (NULL or unknown means the listing's first cell)."""
@@ -53,18 +45,21 @@ def _with_defaults(requests: DataFrame) -> DataFrame:
     return requests.withColumn("_column", column).withColumn("_desc", F.coalesce(F.col("descending"), F.lit(False)))
 
 
-def _chunks(requests: DataFrame) -> list[DataFrame]:
+def _chunks(requests: DataFrame, most: int) -> list[DataFrame]:
     """Split a request table into pieces small enough to broadcast."""
     n = requests.count()
-    if n <= MAX_BROADCAST_REQUESTS:
+    if n <= most:
         return [requests]
-    pieces = -(-n * 5 // (4 * MAX_BROADCAST_REQUESTS))
+    pieces = -(-n * 5 // (4 * most))
     tagged = requests.withColumn("_chunk", F.pmod(F.xxhash64("request_id"), F.lit(pieces)))
     return [tagged.filter(F.col("_chunk") == i).drop("_chunk") for i in range(pieces)]
 
 
-def request_matches(requests: DataFrame, rows_by_listing: dict[str, DataFrame]) -> DataFrame:
-    """(request_id, row_key) for every listing row each request's search keeps."""
+def request_matches(requests: DataFrame, rows_by_listing: dict[str, DataFrame], broadcast_requests: int = 50_000) -> DataFrame:
+    """(request_id, row_key) for every listing row each request's search keeps.
+
+    At most about ``broadcast_requests`` requests are sent to every task at once.
+    """
     requests = _with_defaults(requests).withColumn("_terms", search_terms(F.col("search_text")))
     carried = [c for c in ("page", "page_size") if c in requests.columns]
     # Terms go into fixed slot columns so the join condition needs no lambda.
@@ -78,7 +73,7 @@ def request_matches(requests: DataFrame, rows_by_listing: dict[str, DataFrame])
         asked = requests.filter(F.col("listing") == name).select(
             "request_id", "listing", "_column", "_desc", *carried, *slot_cols
         )
-        for chunk in _chunks(asked):
+        for chunk in _chunks(asked, broadcast_requests):
             joined = hay.join(F.broadcast(chunk), matches_term_slots(F.col("_hay"), [F.col(c) for c in slot_cols]))
             parts.append(joined.select("request_id", "listing", "_column", "_desc", *carried, "row_key"))
     return reduce(DataFrame.unionByName, parts)
@@ -127,8 +122,13 @@ def _ranked_matches(requests: DataFrame, rows_by_listing: dict[str, DataFrame],
     )
 
 
-def listing_request_pages(requests: DataFrame, rows_by_listing: dict[str, DataFrame]) -> DataFrame:
-    """request_id, position, row_key for the rows on each request's page, in order."""
+def listing_request_pages(requests: DataFrame, rows_by_listing: dict[str, DataFrame], top_k: int = 1_000) -> DataFrame:
+    """request_id, position, row_key for the rows on each request's page, in order.
+
+    Pages that end within the first ``top_k`` rows are answered with a top-k per
+    request, which Spark applies before the shuffle; deeper pages and "all rows"
+    use the distributed numbering.
+    """
     valid = requests.filter(
         F.col("listing").isin(*rows_by_listing.keys())
         & (F.col("page") >= 0)
@@ -144,8 +144,8 @@ def listing_request_pages(requests: DataFrame, rows_by_listing: dict[str, DataFr
     # NULL where the page lies beyond any number of rows.
     depth = F.when(F.col("page_size") >= 1, F.try_multiply(F.try_add("page", F.lit(1)), "page_size"))
     before = F.try_multiply("page", "page_size")
-    shallow_requests = valid.filter(depth <= TOP_K_DEPTH)
-    deep_requests = valid.filter(depth.isNull() | (depth > TOP_K_DEPTH))
+    shallow_requests = valid.filter(depth <= top_k)
+    deep_requests = valid.filter(depth.isNull() | (depth > top_k))
     limit = shallow_requests.agg(F.max(depth)).first()[0] or 0
     order = [F.col("_sort").asc(), F.col("row_key").asc_nulls_last()]
     # row_number() <= a literal becomes a per-request limit applied before the shuffle.

@@ -16,10 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key below this many rows never overloads a task, so smaller inputs skip
-# the hot-key count altogether.
-MIN_HOT_ROWS = 100_000
-
 _KEY = "_bj_key"
 _HASH = "_bj_hash"
 _SALT = "_bj_salt"
@@ -30,12 +26,10 @@ def _partitions(df: DataFrame) -> int:
 
 
 def hot_keys(keys: DataFrame, column: str, partitions: int) -> dict:
-    """Key values holding at least 1/partitions of the rows (and MIN_HOT_ROWS), with counts."""
+    """Key values holding at least two rows and 1/partitions of all rows, with counts."""
     total = keys.count()
-    if total < MIN_HOT_ROWS:
-        return {}
     counts = keys.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(column).isNotNull())
-    threshold = max(2, MIN_HOT_ROWS, -(-total // max(1, partitions)))
+    threshold = max(2, -(-total // max(1, partitions)))
     return {r[column]: r["_n"] for r in counts.filter(F.col("_n") >= threshold).collect()}
 
 

@@ -1,9 +1,10 @@
 """JSON request bodies in, JSON records out.
 
-Decoding parses each body once into a VARIANT (``try_parse_json``) and reads
-the fixed profile keys from it, all inside the JVM.  Keys match exactly
-(case-sensitive); unknown keys are ignored; a missing key or JSON null gives
-NULL; numbers and booleans become their text.  A body is malformed when it is
+Decoding parses each body once with ``from_json`` and reads only the fixed
+profile keys, all inside the JVM.  Keys match exactly (case-sensitive); unknown
+keys are ignored; of a repeated key the last value counts; a missing key or
+JSON null gives NULL; booleans become their text, and numbers keep the text
+they were written in (``2.50``, ``1e3``).  A body is malformed when it is
 not valid JSON, not an object, holds an object or array under a known key, or
 has an ``employee_id`` that is not an integer; all its fields are then NULL.
 """
@@ -17,37 +18,44 @@ from pyspark.sql import functions as F
 
 from recordkit.schemas import JOB_COLUMNS, JOB_WIRE_KEYS, PROFILE_COLUMNS, PROFILE_KEY, PROFILE_TEXT_COLUMNS
 
-_INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-
-
-def _path(key: str) -> str:
-    return f"$.{key}"
-
-
-def _type_of(v: Column, key: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, _path(key), "variant"))
+#: The next number outside strings that isn't followed by a colon, after all that stands before it.
+_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"((?>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+))(?!\s*:)"
+)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FIELDS = ", ".join(f"{c} variant" for c in PROFILE_COLUMNS)
 
 
 def decode_profiles_json(df: DataFrame, column: str = "body") -> DataFrame:
     """Add employee_id, the 16 profile columns and ``malformed`` decoded from a JSON column."""
-    # Parsed as the first of two elements: text after the body's end would come between them or break the array.
-    mark = F.xxhash64(column)
-    both = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("\n,"), mark.cast("string"), F.lit("]")))
-    v = F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.variant_get(both, "$[0]", "variant"))
+    # The body's hash marks numbers, which are parsed as strings to keep their text.  It also stands in a second
+    # element after the body: text behind the body's end would break the array or add to it.
+    mark = F.concat(F.xxhash64(column).cast("string"), F.lit(":"))
+    numbers_quoted = F.regexp_replace(F.col(column), F.lit(_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    both = F.from_json(
+        F.concat(F.lit("["), numbers_quoted, F.lit('\n,{"_mark":"'), mark, F.lit('"}]')), f"array<struct<_mark string, {_FIELDS}>>", _STRICT
+    )
+    parsed = df.withColumn("_mark", mark).withColumn("_both", both)
+    record = F.get("_both", F.lit(0))
+    whole = (F.size("_both") == 2) & (F.get("_both", F.lit(1))["_mark"] == F.col("_mark")) & record.isNotNull()
     nested = reduce(
         lambda a, b: a | b,
-        [F.coalesce(_type_of(v, k).rlike("^(OBJECT|ARRAY)"), F.lit(False)) for k in PROFILE_COLUMNS],
+        [F.coalesce(F.schema_of_variant(record[c]).rlike("^(OBJECT|ARRAY)"), F.lit(False)) for c in PROFILE_COLUMNS],
     )
-    id_type = _type_of(v, PROFILE_KEY)
-    bad_id = id_type.isNotNull() & (id_type != "VOID") & ~id_type.isin(*_INTEGER_TYPES)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    malformed = F.col(column).isNotNull() & (v.isNull() | ~is_object | nested | bad_id)
-    with_flag = df.withColumn("_v", v).withColumn("malformed", malformed)
+
+    def written(name: str) -> Column:
+        text = F.variant_get(record[name], "$", "string")
+        return F.when(text.startswith(F.col("_mark")), F.substr(text, F.length("_mark") + 1)).otherwise(text)
+
+    key = F.variant_get(record[PROFILE_KEY], "$", "string")
+    is_integer = key.startswith(F.col("_mark")) & written(PROFILE_KEY).rlike("^-?[0-9]+$") & written(PROFILE_KEY).try_cast("bigint").isNotNull()
+    malformed = F.col(column).isNotNull() & (~F.coalesce(whole, F.lit(False)) | nested | (key.isNotNull() & ~is_integer))
     ok = ~F.col("malformed")
-    fields = [F.when(ok, F.try_variant_get(F.col("_v"), _path(PROFILE_KEY), "bigint")).alias(PROFILE_KEY)] + [
-        F.when(ok, F.variant_get(F.col("_v"), _path(c), "string")).alias(c) for c in PROFILE_TEXT_COLUMNS
+    fields = [F.when(ok, written(PROFILE_KEY).try_cast("bigint")).alias(PROFILE_KEY)] + [
+        F.when(ok, written(c)).alias(c) for c in PROFILE_TEXT_COLUMNS
     ]
-    return with_flag.select(*[c for c in df.columns], *fields, "malformed")
+    return parsed.withColumn("malformed", malformed).select(*df.columns, *fields, "malformed")
 
 
 def encode_json(df: DataFrame, wire_keys: dict[str, str] | None = None) -> Column:

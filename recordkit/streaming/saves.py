@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +15,8 @@ from recordkit.workspace import materialize
 
 TEXT = PROFILE_TEXT_COLUMNS
 
+REFUSED_SCHEMA = "body_id long, received_at timestamp, body string, reason string"
+
 
 def stream_save_requests(
     bodies: DataFrame,
@@ -33,7 +33,8 @@ def stream_save_requests(
     keeps the first and skips every later copy, even in a later batch.
     Within a batch, bodies take keys in (received_at, body_id) order; the key
     mark carries from batch to batch.  Malformed and over-long bodies are
-    written, with their reason, to a quarantine folder per batch.
+    written, with their reason, as the outcomes of their batch:
+    ``VersionedTable(spark, out_dir).outcomes(REFUSED_SCHEMA)`` reads each once.
     """
     spark = bodies.sparkSession
     versions = VersionedTable(spark, out_dir)
@@ -49,16 +50,14 @@ def stream_save_requests(
         decoded = materialize(decode_profiles_json(batch).drop(PROFILE_KEY))
         reason = F.when(F.col("malformed"), F.lit("malformed")).when(any_too_long(TEXT), F.lit("too_long"))
         checked = decoded.withColumn("reason", reason)
-        checked.filter(F.col("reason").isNotNull()).select("body_id", "received_at", "body", "reason").write.parquet(
-            os.path.join(out_dir, "quarantine", f"batch={batch_id}", os.urandom(8).hex())
-        )
+        refused = checked.filter(F.col("reason").isNotNull()).select("body_id", "received_at", "body", "reason")
         accepted = assign_ids(
             checked.filter(F.col("reason").isNull()).select("body_id", "received_at", *TEXT),
             hw,
             [F.col("received_at").asc_nulls_first(), F.col("body_id").asc()],
         )
         added = accepted.select(*PROFILE_COLUMNS)
-        versions.commit(batch_id, table.select(*PROFILE_COLUMNS).unionByName(added), None, hw + added.count())
+        versions.commit(batch_id, table.select(*PROFILE_COLUMNS).unionByName(added), refused, hw + added.count())
 
     writer = saves.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

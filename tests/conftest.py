@@ -65,11 +65,3 @@ def rows_of(df) -> list[tuple]:
 
 def duck_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-@pytest.fixture
-def salt_small_keys(monkeypatch):
-    """Let hot-key salting act on small test inputs."""
-    from recordkit.operators import skew
-
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)

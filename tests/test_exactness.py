@@ -69,6 +69,25 @@ def test_text_after_a_json_body_is_refused(spark):
     assert {r["body"]: r["malformed"] for r in got} == bodies
 
 
+def test_json_numbers_keep_their_text_and_repeated_keys_their_last_value(spark):
+    # Bodies made up for the test.
+    long_number = "1234567890" * 5
+    bodies = {'{"employee_exp":2.50}': "2.50", '{"employee_exp": 1e3 }': "1e3", f'{{"employee_exp":-{long_number}}}': "-" + long_number,
+              '{"employee_exp":"a","employee_exp":"b","x":1,"x":2}': "b", '{"employee_exp":"say \\"5, 6\\""}': 'say "5, 6"',
+              '{"employee_exp":01}': None, '{"employee_exp":"a",5:1}': None, "{'employee_exp':\"a\"}": None, '{"employee_exp":NaN}': None,
+              '{"employee_exp":"a","employee_id":"5"}': None, '{"employee_exp":"a","employee_id":5.0}': None}
+    got = decode_profiles_json(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
+    assert {r["body"]: r["employee_exp"] for r in got} == bodies
+    assert all(r["malformed"] == (r["employee_exp"] is None) for r in got)
+
+
+def test_shallow_and_deep_pages_agree(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 7).alias("x")).repartition(5)
+    order = [F.col("x").desc(), F.col("id").asc()]
+    pages = [sorted(map(tuple, page_rows(rows, order, 3, 9, top_k=k).collect())) for k in (0, 1000)]
+    assert pages[0] == pages[1] and len(pages[0]) == 9
+
+
 def test_one_crowded_key_in_one_bucket_is_quick(spark):
     n = 100_000
     events = spark.range(n).select(F.lit(1).alias("k"), F.col("id").alias("s"))

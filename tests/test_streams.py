@@ -14,7 +14,7 @@ from recordkit.operators.replay import default_high_water
 from recordkit.schemas import CHANGE_SCHEMA, REQUEST_BODY_SCHEMA
 from recordkit.sources.tables import load
 from recordkit.streaming.changes import stream_changes, streamed_outcomes, streamed_table
-from recordkit.streaming.saves import stream_save_requests
+from recordkit.streaming.saves import REFUSED_SCHEMA, stream_save_requests
 from recordkit.streaming.sources import read_stream
 from recordkit.streaming.versions import VersionedTable
 
@@ -78,25 +78,26 @@ def test_lookup_stream_equals_batch(spark, small):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_save_stream_skips_repeated_lines_across_batches(spark, small):
+def test_save_stream_with_restart_equals_batch_ingest(spark, small):
     work = tempfile.mkdtemp(prefix="saves-")
     bodies = load(spark, small, "request_bodies")
-    staged = os.path.join(work, "staged")
-    _split_files(bodies, "body_id", 4, staged)
-    source = os.path.join(work, "source")
+    arrived = sorted(r["received_at"] for r in bodies.select("received_at").collect())
+    cut = F.col("received_at") <= F.lit(arrived[len(arrived) // 2])
+    first, second, source = (os.path.join(work, name) for name in ("in1", "in2", "source"))
+    _split_files(bodies.filter(cut), F.struct("received_at", "body_id"), 2, first)
+    _split_files(bodies.filter(~cut), F.struct("received_at", "body_id"), 2, second)
     os.makedirs(source)
-    _link(staged, source)
     profiles = load(spark, small, "profiles")
-    hw = default_high_water(profiles)
     out = os.path.join(work, "out")
-    stream = read_stream(spark, source, REQUEST_BODY_SCHEMA, file_pattern="*.parquet", max_files_per_trigger=1)
-    stream_save_requests(stream, profiles, hw, out, os.path.join(work, "ckpt")).awaitTermination()
-    got = streamed_table(spark, out)
-    expected = requests.save_requests_ingest(spark, small)
-    # Same rows; keys may differ only if arrival order differs from (received_at, body_id).
-    cols = [c for c in got.columns if c != "employee_id"]
-    assert got.count() == expected.count()
-    assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
+    for arrivals in (first, second):
+        _link(arrivals, source)
+        stream = read_stream(spark, source, REQUEST_BODY_SCHEMA, file_pattern="*.parquet", max_files_per_trigger=1)
+        stream_save_requests(stream, profiles, default_high_water(profiles), out, os.path.join(work, "ckpt")).awaitTermination()
+    expected = requests.run_save_ingest(spark, small)
+    refused = VersionedTable(spark, out).outcomes(REFUSED_SCHEMA)
+    for got, want in ((streamed_table(spark, out), spark.read.parquet(expected.table_path)), (refused, spark.read.parquet(expected.quarantine_path))):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert refused.count() > 0
 
 
 def test_retried_batch_commits_once(spark):
