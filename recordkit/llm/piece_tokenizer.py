@@ -33,6 +33,9 @@ CODES = 0x110000
 #: Words of up to so many known characters are searched together.
 SHORT = 64
 
+#: The most words searched at once, which bounds the arrays.
+TOGETHER = 20_000
+
 #: A piece that lies across a cut or ends at it: its start and end, counted from the cut.
 State = tuple[int, int]
 #: Best scores between states at two cuts; pairs that aren't there score minus infinity.
@@ -53,13 +56,34 @@ def combine(left: Matrix, right: Matrix) -> Matrix:
     return out
 
 
+class Spelling:
+    """What the pieces stand for; all that decoding needs of a model."""
+
+    def __init__(self, spelled: list[bytes]):
+        #: The bytes of all pieces, and where each piece has its own.
+        self.letters = np.frombuffer(b"".join(spelled), np.uint8)
+        self.lengths = np.array([len(x) for x in spelled])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of the ids; the mark U+2581 comes back as a blank."""
+        parts = []
+        for at in range(0, len(ids), 1 << 18):
+            some = ids[at : at + (1 << 18)]
+            lengths = self.lengths[some]
+            ends = np.cumsum(lengths)
+            places = np.repeat(self.starts[some] - ends + lengths, lengths) + np.arange(ends[-1])
+            parts.append(self.letters[places].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")[1:]
+
+
 class PieceModel:
     """Pieces and merge scores of a SentencePiece BPE model file without text normalisation.
 
     About ``most`` words and as many pairs of pieces are remembered at a time.
     """
 
-    def __init__(self, model_file: str, most: int = 300_000):
+    def __init__(self, model_file: str, most: int = 100_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -87,10 +111,7 @@ class PieceModel:
             spelled[i] = piece.replace(SPACE, " ").encode()
         for b, i in bytes_at.items():
             spelled[i] = bytes([b])
-        #: The bytes of all pieces, and where each piece has its own.
-        self.letters = np.frombuffer(b"".join(spelled), np.uint8)
-        self.lengths = np.array([len(x) for x in spelled])
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.spelling = Spelling(spelled)
 
     def _number_beginnings(self) -> None:
         """Numbers whatever a piece begins with, so that arrays can be searched for pieces one character at a time."""
@@ -268,8 +289,9 @@ class PieceModel:
                 short.append(word)
             else:
                 self.known[word] = self._spell(word, self._paths(word, 0, "", len(word)), 0, len(word))
-        if short:
-            self.known.update(zip(short, self._of_short_words(short)))
+        for at in range(0, len(short), TOGETHER):
+            some = short[at : at + TOGETHER]
+            self.known.update(zip(some, self._of_short_words(some)))
 
     def _of_words(self, texts: list[str]) -> list[bytes]:
         """The ids of texts in which no piece runs across the ends."""
@@ -285,17 +307,6 @@ class PieceModel:
         """The ids of each text."""
         return [np.frombuffer(ids, dtype=np.int32) for ids in self._of_words([marked(text) if text else "" for text in texts])]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of the ids; the mark U+2581 comes back as a blank."""
-        parts = []
-        for at in range(0, len(ids), 1 << 18):
-            some = ids[at : at + (1 << 18)]
-            lengths = self.lengths[some]
-            ends = np.cumsum(lengths)
-            places = np.repeat(self.starts[some] - ends + lengths, lengths) + np.arange(ends[-1])
-            parts.append(self.letters[places].tobytes())
-        return b"".join(parts).decode("utf-8", "replace")[1:]
-
     def _word_starts(self, text: str, low: int, high: int) -> tuple[int, int] | None:
         """The first and last place where a word starts, from ``low`` to before ``high``."""
         first = re.compile(f"(?<=[^{SPACE}]){SPACE}").search(text, low, high)
@@ -428,10 +439,10 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = 32_768)
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids, text): the text that the ids of each document stand for; empty where there are none."""
-    model = PieceModel(model_file)
+    spelling = PieceModel(model_file).spelling
 
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _slices(batches):
-            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=[model.decode(ids) for ids in batch["ids"]])
+            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=[spelling.decode(ids) for ids in batch["ids"]])
 
     return encoded.select("doc_id", "ids").mapInPandas(decoded, "doc_id long, ids array<int>, text string")

@@ -40,7 +40,7 @@ def test_pieces_equal_the_library(pieces):
     for text in _texts(500):
         (ids,) = model.encode([text])
         assert ids.tolist() == library.encode(text)
-        assert model.decode(ids) == text
+        assert model.spelling.decode(ids) == text
 
 
 @pytest.mark.parametrize("chunk", [40, 97])
