@@ -1,15 +1,13 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors: every pair at or above a cosine, however crowded the vectors are.
 
-Each pass hashes every vector to the signs of its projections on random
-directions and sorts the table by them.  Vectors at a small angle agree on
-most signs, so in some pass they land close together; each vector is compared
-with the next few in the order.  Links from all passes are united.
+The vectors are dealt into blocks, and every two blocks meet in one task, which
+compares all their vectors by matrix products.  A crowd of near vectors has
+far more links than members, so tasks don't list links: they count them for
+each vector and name one vector for all that are connected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,58 +15,72 @@ from pyspark.sql import functions as F
 
 from recordkit.llm.vector_search import finite
 from recordkit.operators.components import connected_components
-from recordkit.operators.ranking import number_rows
 from recordkit.workspace import materialize
 
+#: Vectors on each side of one matrix product.
+TILE = 1024
+#: Blocks at least, so that small tables are spread over some tasks too.
+BLOCKS = 8
+
 
-def _keys(batches: Iterator[pd.DataFrame], passes: int, seed: int) -> Iterator[pd.DataFrame]:
-    """The key of each vector in each pass: 63 signs, the first the most significant."""
-    powers = 1 << np.arange(62, -1, -1, dtype=np.int64)
-    directions: dict[tuple[int, int], np.ndarray] = {}
-    for batch in batches:
-        widths = batch["values"].map(len)
-        for width, rows in batch.groupby(widths):
-            values = np.stack(rows["values"].to_list())
-            for p in range(passes):
-                if (p, width) not in directions:
-                    directions[p, width] = np.random.default_rng([seed, p, int(width)]).standard_normal((width, 63))
-                signs = values @ directions[p, width] > 0
-                yield pd.DataFrame({"point": rows["point"], "pass": p, "key": signs @ powers})
+def _joined(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, the least member's place for each place, after links join ``a`` and ``b``."""
+    while True:
+        low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+        apart = low != high
+        if not apart.any():
+            return group
+        a, b = a[apart], b[apart]
+        parent = np.arange(len(group))
+        np.minimum.at(parent, high[apart], low[apart])
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        group = parent[group]
 
 
-def _windows(batches: Iterator[pd.DataFrame], window: int, least: float) -> Iterator[pd.DataFrame]:
-    """Compares each vector with the ``window`` ones after it in its stretch of the order."""
-    held = None
-    for batch in batches:
-        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        new = 0 if held is None else len(held)
-        held = rows.iloc[-window:]
-        stretch, points = rows["stretch"].to_numpy(), rows["point"].to_numpy()
-        width = rows["values"].map(len).to_numpy()
-        values = np.zeros((len(rows), width.max(initial=0)))
-        for row, x in zip(values, rows["values"]):
-            row[: len(x)] = x
-        for step in range(1, min(window, len(rows) - 1) + 1):
-            a = np.arange(max(0, new - step), len(rows) - step)
-            a = a[(stretch[a] == stretch[a + step]) & (width[a] == width[a + step])]
-            close = a[np.einsum("ij,ij->i", values[a], values[a + step]) >= least]
-            yield pd.DataFrame({"a": np.minimum(points[close], points[close + step]), "b": np.maximum(points[close], points[close + step])})
+def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """(point, root, others) of the vectors with links between two blocks, or inside one.
+
+    ``others`` counts the rows linked to the point, copies included; all points
+    that the links connect have the same ``root``.
+    """
+    rows = rows.sort_values(["block", "point"])
+    points, copies, values = rows["point"].to_numpy(), rows["copies"].to_numpy(), np.stack(rows["values"].to_list())
+    first = int((rows["block"] == rows["low"]).sum())
+    inside = bool((rows["low"] == rows["high"]).all())
+    short = values.astype(np.float32)
+    # More than single precision can be off; products so close to the limit are worked out again.
+    margin = (values.shape[1] + 4) * 2.0**-23
+    group, others = np.arange(len(rows)), np.zeros(len(rows))
+    for i in range(0, first, TILE):
+        for j in range(i if inside else first, len(rows), TILE):
+            left, right = slice(i, min(i + TILE, first)), slice(j, j + TILE)
+            products = short[left] @ short[right].T
+            a, b = np.divmod(np.flatnonzero(products >= least - margin), products.shape[1])
+            if len(a) and products[a, b].min() < least + margin:
+                close = (values[left] @ values[right].T)[a, b] >= least
+                a, b = a[close], b[close]
+            a, b = a + i, b + j
+            if inside and i == j:
+                a, b = a[a < b], b[a < b]
+            if len(a):
+                others += np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
+                group = _joined(group, a, b)
+    linked = others > 0
+    return pd.DataFrame({"point": points[linked], "root": points[group[linked]], "others": others[linked].astype(np.int64)})
 
 
-def near_vectors(
-    embeddings: DataFrame, cosine: float = 0.95, passes: int = 24, window: int = 32, stretch: int = 4096, seed: int = 5
-) -> DataFrame:
+def near_vectors(embeddings: DataFrame, cosine: float = 0.95, block_values: int = 1 << 22) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``embeddings``.
 
-    Links join vectors found with at least ``cosine``, checked in double
-    precision; none is below it.  ``n_links`` counts the other rows linked
+    Links join all vectors with at least ``cosine``, checked in double
+    precision; none is missed.  ``n_links`` counts the other rows linked
     directly, ``component_id`` is the least id that links lead to, and ``kept``
     marks the row that stands for its component.  Vectors that are NULL, zero,
     or hold NULL or non-finite values have no links; nor do those of different
     lengths with each other.  Equal vectors are compared once, as one point,
-    and all linked.  The order is cut into stretches of ``stretch`` vectors
-    that overlap by ``window``, so every neighbour is seen whatever the
-    partitions.
+    and all linked.  A block holds about ``block_values`` numbers, and a task
+    two blocks.  The products grow with the square of the different vectors.
     """
     values = F.col("embedding").cast("array<double>")
     rows = embeddings.select("vec_id", F.when(finite(values), values).alias("values"))
@@ -85,25 +97,19 @@ def near_vectors(
         .agg(F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.min("values").alias("values"))
     )
 
-    keys = points.select("point", "values").mapInPandas(lambda x: _keys(x, passes, seed), "point long, pass int, key long")
-    placed = number_rows(keys, [F.col("pass"), F.col("key"), F.col("point")], "place")
-    # The first rows of each stretch also close the one before it.
-    inside = F.pmod(F.col("place"), F.lit(stretch))
-    own = F.floor(F.col("place") / stretch)
-    stretches = F.when(inside < window, F.array(own - 1, own)).otherwise(F.array(own))
+    size = points.agg(F.sum(F.size("values"))).first()[0] or 0
+    blocks = max(BLOCKS, -(-size // block_values))
+    # Each vector goes to every pair of blocks that has its own.
     dealt = (
-        placed.select("point", "place", "pass", F.explode(stretches).alias("part"))
-        .select("point", "place", F.struct("pass", "part").alias("at"))
-        .select("point", "place", F.xxhash64("at").alias("stretch"))
-        .join(points.select("point", "values"), "point")
-        .repartition("stretch").sortWithinPartitions("stretch", "place")
+        points.select("point", "copies", "values", F.pmod("point", F.lit(blocks)).alias("block"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     )
-    links = materialize(dealt.mapInPandas(lambda x: _windows(x, window, cosine), "a long, b long").distinct())
+    met = dealt.groupBy(F.size("values").alias("width"), "low", "high")
+    links = materialize(met.applyInPandas(lambda x: _compare(x, cosine), "point long, root long, others long"))
 
-    copies = points.select(F.col("point").alias("b"), "copies")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both.join(copies, "b").groupBy(F.col("a").alias("point")).agg(F.sum("copies").alias("others"))
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "point")
+    linked = links.groupBy("point").agg(F.sum("others").alias("others"))
+    groups = connected_components(links, "point", "root").withColumnRenamed("node", "point")
     joined = points.drop("values").join(groups, "point", "left").withColumn("component", F.coalesce("component", "point"))
     least = joined.groupBy("component").agg(F.min("least_id").alias("component_id"))
     answers = materialize(

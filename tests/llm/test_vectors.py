@@ -35,11 +35,27 @@ def test_search_equals_brute_force(spark, vectors, scale):
 
 
 def test_near_vectors_find_the_links(spark, vectors):
-    got = {r["vec_id"]: r for r in vector_neighbours.near_vectors(spark.createDataFrame(vectors, SCHEMA), stretch=64, window=16).collect()}
+    got = {r["vec_id"]: r for r in vector_neighbours.near_vectors(spark.createDataFrame(vectors, SCHEMA), block_values=512).collect()}
     usable = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in vectors if v and all(x is not None and np.isfinite(x) for x in v) and any(v)}
     links = {i: sum(float(v @ w) >= 0.95 for j, w in usable.items() if j != i) for i, v in usable.items()}
-    assert len(got) == len(vectors) and all(got[i]["n_links"] <= n for i, n in links.items())
-    assert sum(got[i]["n_links"] for i in links) >= 0.9 * sum(links.values()) > 0
+    assert len(got) == len(vectors) and {i: got[i]["n_links"] for i in links} == links and sum(links.values()) > 0
     assert all(got[1000 + i]["n_links"] == 0 and got[1000 + i]["kept"] for i in range(6))
     assert {got[2000 + i]["component_id"] for i in range(40)} == {5}
     assert vector_neighbours.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_near_vectors_miss_no_link_in_a_crowd(spark):
+    chance = np.random.default_rng(3)
+    # A crowd at a mutual cosine about the limit, one at about 0.85 with a few close pairs, and vectors far from both.
+    limit = chance.standard_normal(32) + 0.225 * chance.standard_normal((2400, 32))
+    below = chance.standard_normal(32) + 0.42 * chance.standard_normal((1200, 32))
+    values = np.concatenate([limit, below, below[:100] + 0.2 * chance.standard_normal((100, 32)), chance.standard_normal((300, 32))])
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    group = np.arange(len(near))
+    while (group != (least := np.where(near, group, len(near)).min(axis=1))).any():
+        group = least
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    got = vector_neighbours.near_vectors(frame).orderBy("vec_id").collect()
+    assert near.sum(axis=1).max() > 1600
+    assert [(r["n_links"], r["component_id"]) for r in got] == list(zip((near.sum(axis=1) - 1).tolist(), group.tolist()))
