@@ -26,6 +26,17 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 #: Strings that may be random: unbroken, with a digit and a letter.
 _STRING = re.compile(r"(?<![\w+/=@.-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![\w@.]\w)")
+#: Unbroken runs, and the parts between their dots, colons, equals signs and slashes that may be random.
+_RUN = re.compile(r"[\w+/=.:@-]{16,}")
+_PART = re.compile(r"(?<![\w+@-])(?=[A-Za-z+_-]*[0-9])(?=[0-9+_-]*[A-Za-z])([A-Za-z0-9+_-]{16,}+={0,2})(?!\w)")
+#: Parts in which slashes are digits of base 64; folders before them are left out.
+_BASE64 = re.compile(
+    r"(?<![\w+/@-])/*+(?:[A-Z]?[a-z]{2,}/++)*+(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])([A-Za-z0-9+/_-]{16,}+={0,2})(?!\w)"
+)
+#: The rest of an e-mail address after a part of its name.
+_MAIL = re.compile(r"[\w.+-]{0,64}@\w")
+#: Numbers with an exponent and time stamps, which parts may be.
+_NUMBER = re.compile(r"[0-9]+(?:[eE][+-]?|T)[0-9]+Z?")
 #: MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hex, and UUIDs.
 _DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
 _UUID = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
@@ -87,7 +98,28 @@ class TokenEfficiency:
     def spans(self, text: str) -> list[Span]:
         if not text.encode("utf-8", "surrogatepass").translate(None, _NO_DIGITS):
             return []
-        return [("random", *m.span()) for m in _STRING.finditer(text) if self.is_random(m[0])]
+        found: list[Span] = []
+        for run in _RUN.finditer(text):
+            found += self._in_run(run[0], run.start())
+        return found
+
+    def _in_run(self, run: str, at: int) -> list[Span]:
+        """The random strings of an unbroken run that starts at ``at``.
+
+        Each part counts by itself; only strings without a part that is long
+        enough count as a whole.
+        """
+        url = "://" in run
+        parts: list[Span] = []
+        found: list[Span] = []
+        for pattern in (_PART,) if url else (_BASE64, _PART):
+            here = [m.span(1) for m in pattern.finditer(run)]
+            parts += [("random", *span) for span in here]
+            likely = [(a, b) for a, b in here if not _NUMBER.fullmatch(run, a, b) and (url or not _MAIL.match(run, b))]
+            found += outside([("random", a, b) for a, b in likely if self.is_random(run[a:b])], found)
+        whole = outside([("random", *m.span()) for m in _STRING.finditer(run)], parts)
+        found += [span for span in whole if self.is_random(run[span[1] : span[2]])]
+        return [(kind, at + start, at + end) for kind, start, end in sorted(found, key=_order)]
 
 
 def scan_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
