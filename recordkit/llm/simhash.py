@@ -30,16 +30,21 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     A text of fewer words is one shingle; one without words, or NULL, gives 0.
     """
     ones, total = np.zeros(64, dtype=np.int64), 0
+    short: list[bytes] = []
+    digest = xxhash.xxh64_intdigest
     for words in word_runs(text or "", keep=shingle - 1):
+        if len(words) < shingle:
+            short = words  # the next run starts with them
+            continue
         joined = b" ".join(words)
         starts = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
-        n = max(1, len(words) - shingle + 1)
-        ends = starts[shingle:] - 1 if len(words) >= shingle else [len(joined)]
-        digest = xxhash.xxh64_intdigest
-        hashes = np.array([digest(joined[a:b], 42) for a, b in zip(starts[:n].tolist(), np.asarray(ends).tolist())], dtype="<u8")
+        n = len(words) - shingle + 1
+        hashes = np.array([digest(joined[a:b], 42) for a, b in zip(starts[:n].tolist(), (starts[shingle:] - 1).tolist())], dtype="<u8")
         ones += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(n, 64).sum(axis=0, dtype=np.int64)
         total += n
-    return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0]) if total else 0
+    if not total:
+        return digest(b" ".join(short), 42) if short else 0
+    return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
