@@ -150,11 +150,12 @@ def _links_of(filed: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4, segments: int = 3) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, component_id) of every document.
+    """(doc_id, text_hash, fingerprint, component, component_id) of every document.
 
     Documents whose fingerprints differ in at most ``distance`` bits are
     linked; ``component_id`` is the least id that links lead to, the
-    document's own included.  No pair within the distance is missed.  Copies
+    document's own included, and ``component`` the least fingerprint, which
+    tells components apart even if ids repeat.  No pair within the distance is missed.  Copies
     share a fingerprint and count as one point, however many there are.  Rows
     may repeat; NULL ids are kept, and their component is NULL if it has no
     other.  Three segments suit some ten million different texts; with
@@ -169,8 +170,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4, s
         "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")
     )
     least = joined.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    answers = materialize(joined.join(least, "component").select("fingerprint", "component_id"))
-    return marked.join(answers, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    answers = materialize(joined.join(least, "component").select("fingerprint", "component", "component_id"))
+    return marked.join(answers, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -180,7 +181,7 @@ def without_near_duplicates(documents: DataFrame, shingle: int = 4, distance: in
     """
     kept = (
         near_duplicates(documents, shingle, distance)
-        .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("alone"))
+        .groupBy("component")
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
         .select(F.xxhash64("first.doc_id", "first.text_hash").alias("_sh_key"))
         .distinct()
