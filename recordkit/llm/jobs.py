@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.llm import (
+    filter_audit,
     labelled,
+    merkle,
     mixing,
+    packing,
     personal_data,
     piece_tokenizer,
     quality_model,
@@ -111,3 +114,34 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document holds passwords, keys and other secrets."""
     return secret_scan.scan_documents(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 ids."""
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    packed = packing.pack_documents(_table(spark, tables, "documents"), lambda: token_files.WordEncoder(tokenizer), end_id=1)
+    length, checksum = F.expr("octet_length(ids) div 4").alias("length"), F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", length, checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove from each source, for every order of applying them."""
+    return filter_audit.audit_filters(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+
+
+def manifest_proofs(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes a manifest of all documents and checks each against it, with every fifth text put in lower case by id."""
+    documents = _table(spark, tables, "documents")
+    known = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = documents.select(
+        "source",
+        "doc_id",
+        merkle.row_digest(*map(F.col, known), F.col("text")).alias("leaf"),
+        F.when(tampered, merkle.row_digest(*map(F.col, known), changed)).alias("claim"),
+    )
+    path = new_location(spark, "manifest")
+    merkle.write_manifest(leaves, path)
+    found = merkle.proofs(spark, path).withColumn("verified", F.col("folded_root") == F.col("root"))
+    return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
