@@ -85,6 +85,13 @@ def matches_term_slots(haystack: Column, slots: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, tests, F.lit(True))
 
 
+def text_pieces(text: Column, size: int) -> Column:
+    """Every run of ``size`` characters of a text, as an array; none for a shorter text."""
+    starts = F.sequence(F.lit(1), F.length(text) - size + 1)
+    none = F.array().cast("array<string>")
+    return F.when(F.length(text) >= size, F.transform(starts, lambda at: F.substring(text, at, F.lit(size)))).otherwise(none)
+
+
 def is_number_cell(cell: Column) -> Column:
     return cell.rlike(NUMBER_PATTERN)
 

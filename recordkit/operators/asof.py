@@ -15,52 +15,59 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordkit.operators.skew import balanced_join, split_keys
 
 
+#: The most ranges that a seq axis is cut into, and how many cuts are searched at once.
+MOST_BUCKETS, CUTS_AT_ONCE = 4096, 64
+
+
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Cuts of the seq axis: bucket = (seq - low) div width + 1.
+    """Cuts of the seq axis into ranges of about equal row counts.
 
-    Seqs from the origin to below ``low`` fall in bucket 0, those beyond the
-    last cut in bucket ``last``, those below the origin in bucket -1 and NULL
-    seqs in bucket -2, so bucket order follows seq order with NULL first.
+    A seq from ``origin`` on falls in the bucket numbered by how many ``cuts``
+    lie at or below it, one below the origin in bucket -1 and a NULL seq in
+    bucket -2, so bucket order follows seq order with NULL first.
     """
 
     origin: int
-    low: int
-    width: int
-    last: int
-
-    @staticmethod
-    def for_range(origin: int | None, low: int | None, high: int | None, count: int) -> "SeqBuckets":
-        """About sqrt(count) buckets between ``low`` and ``high``, and one beyond either end."""
-        if origin is None or low is None or high is None or count <= 0:
-            return SeqBuckets(0, 0, 1, 1)
-        buckets = max(1, int(count**0.5))
-        return SeqBuckets(int(origin), int(low), max(1, -(-(int(high) - int(low) + 1) // buckets)), buckets + 1)
+    cuts: tuple[int, ...] = ()
 
     @staticmethod
     def of(df: DataFrame, seq: str) -> "SeqBuckets":
-        """Summarise a seq column in one small aggregate.
+        """About sqrt(rows) buckets, cut at quantiles from a sketch.
 
-        The cuts span the middle 99 % of the seqs, so a few stray values don't widen them.
+        Quantiles follow the rows, so gaps, clusters and stray values don't
+        crowd a bucket.
         """
-        low, high = F.percentile_approx(seq, 0.005, 1000), F.percentile_approx(seq, 0.995, 1000)
-        return SeqBuckets.for_range(*df.agg(F.min(seq), low, high, F.count(seq)).first())
-
-    def bucket(self, seq: str):
+        origin, rows = df.agg(F.min(seq), F.count(seq)).first()
+        if origin is None:
+            return SeqBuckets(0)
+        buckets = min(MOST_BUCKETS, max(1, int(rows**0.5)))
+        shares = [i / buckets for i in range(1, buckets)]
+        cuts = df.approxQuantile(seq, shares, 0.25 / buckets) if shares else []
+        return SeqBuckets(int(origin), tuple(sorted({int(cut) for cut in cuts if cut > origin})))
+
+    def bucket(self, seq: str) -> Column:
+        """The bucket of a seq column, found by a search in two steps."""
+        cuts = [self.origin, *self.cuts]
+        groups = [cuts[i : i + CUTS_AT_ONCE] for i in range(0, len(cuts), CUTS_AT_ONCE)]
+
+        def passed(array: str) -> str:
+            return f"size(filter({array}, cut -> cut <= `{seq}`))"
+
+        def array(numbers: list[int]) -> str:
+            return f"array({', '.join(f'{n}L' for n in numbers)})"
+
+        group = f"{passed(array([g[0] for g in groups]))} - 1"
+        inside = passed(f"get(array({', '.join(map(array, groups))}), {group})")
+        found = F.expr(f"({group}) * {CUTS_AT_ONCE} + {inside} - 1")
         s = F.col(seq)
-        return (
-            F.when(s.isNull(), F.lit(-2))
-            .when(s < F.lit(self.origin), F.lit(-1))
-            .when(s < F.lit(self.low), F.lit(0))
-            .otherwise(F.least(F.expr(f"(`{seq}` - {self.low}) div {self.width} + 1"), F.lit(self.last)))
-            .cast("long")
-        )
+        return F.when(s.isNull(), F.lit(-2)).when(s < F.lit(self.origin), F.lit(-1)).otherwise(found).cast("long")
 
 
 _B = "_na_b"

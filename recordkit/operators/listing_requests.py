@@ -3,10 +3,10 @@
 A request names a listing, search text, one sort column and direction, a
 page and a page size.  Rather than one query per request:
 
-* The search is a join of the listing rows with the requests on "every term
-  occurs".  Substring search has no equality key, so each row must meet each
-  request; the request table is broadcast only after its size is checked,
-  and cut into broadcast-sized chunks when it is larger.
+* A search keeps rows that hold every term somewhere.  Rows and terms are cut
+  into pieces of three characters, and each request is joined with the rows
+  that hold the rarest piece of its terms; only those are tested.  Requests
+  without a term of that length keep most rows, and are tested on all.
 * The order of a request is the order of the whole listing by its column,
   restricted to the rows it keeps.  So each (listing, column) pair is ranked
   once: a dense rank of its sort values, shared by both directions.
@@ -16,9 +16,10 @@ page and a page size.  Rather than one query per request:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordkit.functions.text import (
@@ -29,11 +30,24 @@ from recordkit.functions.text import (
     search_terms,
     term_slots,
     text_key,
+    text_pieces,
 )
+from recordkit.operators.bloom import BloomFilter
 from recordkit.operators.listing import LISTINGS, infer_sort_types, page_figures
 from recordkit.operators.ranking import number_rows
+from recordkit.operators.skew import balanced_join
 from recordkit.workspace import materialize
 
+#: Characters in a search piece.
+PIECE = 3
+#: About how many rows are read to tell rare pieces from common ones.
+COUNTED_ROWS = 50_000
+
+
+def piece_key(listing: str, part: Column) -> Column:
+    """A number for a piece in a listing; should two pieces share it, the exact test tells them apart."""
+    return F.xxhash64(listing, part)
+
 
 def _with_defaults(requests: DataFrame) -> DataFrame:
     """Resolve the sort column (NULL or unknown means the listing's first cell)."""
@@ -49,33 +63,106 @@ def _chunks(requests: DataFrame, most: int) -> list[DataFrame]:
     """Split a request table into pieces small enough to broadcast."""
     n = requests.count()
     if n <= most:
-        return [requests]
+        return [requests] if n else []
     pieces = -(-n * 5 // (4 * most))
     tagged = requests.withColumn("_chunk", F.pmod(F.xxhash64("request_id"), F.lit(pieces)))
     return [tagged.filter(F.col("_chunk") == i).drop("_chunk") for i in range(pieces)]
 
 
-def request_matches(requests: DataFrame, rows_by_listing: dict[str, DataFrame], broadcast_requests: int = 50_000) -> DataFrame:
-    """(request_id, row_key) for every listing row each request's search keeps.
-
-    At most about ``broadcast_requests`` requests are sent to every task at once.
-    """
-    requests = _with_defaults(requests).withColumn("_terms", search_terms(F.col("search_text")))
-    carried = [c for c in ("page", "page_size") if c in requests.columns]
-    # Terms go into fixed slot columns so the join condition needs no lambda.
-    slots = requests.agg(F.max(F.size("_terms"))).first()[0] or 0
-    slot_cols = [f"_t{i}" for i in range(slots)]
-    requests = requests.select("*", *[c.alias(n) for c, n in zip(term_slots(F.col("_terms"), slots), slot_cols)])
+def _haystacks(rows_by_listing: dict[str, DataFrame]) -> DataFrame:
+    """(listing, row_key, _hay): the text that a search reads, for every row of every listing."""
     parts = []
     for name, rows in rows_by_listing.items():
         listing = LISTINGS[name]
-        hay = rows.select(F.col(listing.key).alias("row_key"), search_haystack(list(listing.cells)).alias("_hay"))
-        asked = requests.filter(F.col("listing") == name).select(
-            "request_id", "listing", "_column", "_desc", *carried, *slot_cols
-        )
-        for chunk in _chunks(asked, broadcast_requests):
-            joined = hay.join(F.broadcast(chunk), matches_term_slots(F.col("_hay"), [F.col(c) for c in slot_cols]))
-            parts.append(joined.select("request_id", "listing", "_column", "_desc", *carried, "row_key"))
+        parts.append(rows.select(F.lit(name).alias("listing"), F.col(listing.key).alias("row_key"), search_haystack(list(listing.cells)).alias("_hay")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _row_pieces(rows: DataFrame, wanted: BloomFilter) -> DataFrame:
+    """The rows once for each of their pieces that ``wanted`` may hold."""
+    long_enough = rows.filter(F.length("_hay") >= PIECE)
+    cut = long_enough.withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("_hay") - PIECE + 1)))
+    part = F.substring("_hay", F.col("_at"), F.lit(PIECE))
+    found = cut.withColumn("_piece", piece_key("listing", part)).filter(wanted.may_hold(F.col("_piece")))
+    # A piece that a row holds more than once counts where it stands first.
+    return found.filter(F.instr("_hay", part) == F.col("_at")).drop("_at")
+
+
+@dataclass
+class PreparedSearch:
+    """Requests with their search terms, and how each finds the rows to test."""
+
+    by_piece: DataFrame
+    """Requests with ``_piece``, the piece of their terms that the fewest rows hold."""
+    by_row: DataFrame
+    """Requests whose terms are all shorter than a piece, or that have none."""
+    slots: list[str]
+    """Columns with one term each."""
+    wanted: BloomFilter
+    """The pieces in ``by_piece``."""
+    crowded: tuple[list[int], list[int]]
+    """Hashes of pieces with so many rows, or so many requests, that one task should not take them all."""
+
+
+def prepare_search(requests: DataFrame, rows_by_listing: dict[str, DataFrame]) -> PreparedSearch:
+    """Read the requests' terms and pick a piece for each request.
+
+    A row that a request keeps holds every piece of every term, so looking up
+    any one of them misses no row; the rarest brings the fewest rows to test.
+    """
+    requests = _with_defaults(requests).withColumn("_terms", search_terms(F.col("search_text")))
+    # Terms go into fixed slot columns so the test of a row needs no lambda.
+    count, slots = requests.agg(F.count(F.lit(1)), F.max(F.size("_terms"))).first()
+    names = [f"_t{i}" for i in range(slots or 0)]
+    requests = requests.select("*", *[c.alias(n) for c, n in zip(term_slots(F.col("_terms"), len(names)), names)])
+
+    of_terms = F.array_distinct(F.flatten(F.transform("_terms", lambda term: text_pieces(term, PIECE))))
+    asked = materialize(
+        requests.select("request_id", "listing", F.explode(of_terms).alias("_part")).select("request_id", piece_key("listing", F.col("_part")).alias("_piece"))
+    )
+    # How many rows hold a piece only decides which rows are tested, so a sample of the rows will do.
+    rows = _haystacks(rows_by_listing)
+    share = min(1.0, COUNTED_ROWS / max(1, rows.count()))
+    held = _row_pieces(rows.sample(share, seed=1), BloomFilter.of(asked, "_piece", asked.count()))
+    held = held.groupBy("_piece").agg(F.count(F.lit(1)).alias("_rows"))
+    rarest = F.min(F.struct(F.coalesce("_rows", F.lit(0)).alias("_rows"), "_piece")).alias("_rarest")
+    chosen = asked.join(held, "_piece", "left").groupBy("request_id").agg(rarest).select("request_id", "_rarest.*")
+    by_piece = materialize(requests.drop("_terms").join(chosen, "request_id"))
+    has_piece = F.exists("_terms", lambda term: F.length(term) >= PIECE)
+
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    loads = by_piece.groupBy("_piece").agg(F.max("_rows").alias("_rows"), F.count(F.lit(1)).alias("_requests"))
+    totals = loads.agg(F.sum("_rows"), F.sum("_requests")).first()
+    # A piece is crowded with a partition's share of all rows or requests, so there are few.
+    limits = [max(2, -(-(total or 0) // parts)) for total in totals]
+    heavy = loads.filter((F.col("_rows") >= limits[0]) | (F.col("_requests") >= limits[1]))
+    heavy = heavy.select(F.xxhash64("_piece"), F.col("_rows") >= F.col("_requests")).collect()
+    crowded = [h for h, by_rows in heavy if by_rows], [h for h, by_rows in heavy if not by_rows]
+    return PreparedSearch(by_piece, requests.filter(~has_piece).drop("_terms"), names, BloomFilter.of(by_piece, "_piece", count), crowded)
+
+
+def request_matches(
+    search: PreparedSearch, rows_by_listing: dict[str, DataFrame], which: Column | None = None, broadcast_requests: int = 50_000
+) -> DataFrame:
+    """(request_id, row_key) for every listing row each request's search keeps.
+
+    ``which`` picks requests.  Requests with a piece meet only rows that hold
+    it.  The others keep most rows or all, so they are tested on every row; at
+    most about ``broadcast_requests`` of them are sent to every task at once.
+    """
+    which = F.lit(True) if which is None else which
+    rows = _haystacks(rows_by_listing)
+    requests = search.by_piece.filter(which).drop("_rows").withColumnRenamed("_piece", "_asked").withColumnRenamed("listing", "_listing")
+    kept = matches_term_slots(F.col("_hay"), [F.col(c) for c in search.slots])
+    met = balanced_join(
+        _row_pieces(rows, search.wanted), requests, F.col("_piece"), F.col("_asked"),
+        left_spread=F.col("row_key"), right_spread=F.col("request_id"), split=search.crowded,
+    )
+    names = ["request_id", "listing", "_column", "_desc", *[c for c in ("page", "page_size") if c in requests.columns], "row_key"]
+    parts = [met.filter((F.col("listing") == F.col("_listing")) & kept).select(*names)]
+    for chunk in _chunks(search.by_row.filter(which), broadcast_requests):
+        asked = chunk.withColumnRenamed("listing", "_listing")
+        parts.append(rows.join(F.broadcast(asked), (F.col("listing") == F.col("_listing")) & kept).select(*names))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -115,8 +202,8 @@ def value_ranks(rows_by_listing: dict[str, DataFrame], pairs: list[tuple[str, st
     return values.join(ranked, cond).select(values["listing"], values["_column"], "row_key", "_rank")
 
 
-def _ranked_matches(requests: DataFrame, rows_by_listing: dict[str, DataFrame], ranks: DataFrame) -> DataFrame:
-    matches = request_matches(requests, rows_by_listing)
+def _ranked_matches(search: PreparedSearch, rows_by_listing: dict[str, DataFrame], ranks: DataFrame, which: Column) -> DataFrame:
+    matches = request_matches(search, rows_by_listing, which)
     return matches.join(ranks, ["listing", "_column", "row_key"]).withColumn(
         "_sort", F.when(F.col("_desc"), -F.col("_rank")).otherwise(F.col("_rank"))
     )
@@ -144,21 +231,21 @@ def listing_request_pages(requests: DataFrame, rows_by_listing: dict[str, DataFr
     # NULL where the page lies beyond any number of rows.
     depth = F.when(F.col("page_size") >= 1, F.try_multiply(F.try_add("page", F.lit(1)), "page_size"))
     before = F.try_multiply("page", "page_size")
-    shallow_requests = valid.filter(depth <= top_k)
-    deep_requests = valid.filter(depth.isNull() | (depth > top_k))
-    limit = shallow_requests.agg(F.max(depth)).first()[0] or 0
+    is_deep = depth.isNull() | (depth > top_k)
+    limit = valid.filter(~is_deep).agg(F.max(depth)).first()[0] or 0
+    search = prepare_search(valid, rows_by_listing)
     order = [F.col("_sort").asc(), F.col("row_key").asc_nulls_last()]
     # row_number() <= a literal becomes a per-request limit applied before the shuffle.
     by_request = Window.partitionBy("request_id").orderBy(*order)
     top = (
-        _ranked_matches(shallow_requests, rows_by_listing, ranks)
+        _ranked_matches(search, rows_by_listing, ranks, ~is_deep)
         .withColumn("position", F.row_number().over(by_request))
         .filter(F.col("position") <= F.lit(limit))
     )
     cols = ["request_id", "page", "page_size", "row_key", "position"]
     numbered = top.select(*cols)
-    if deep_requests.limit(1).count() > 0:
-        rest = number_rows(_ranked_matches(deep_requests, rows_by_listing, ranks), order, group="request_id")
+    if not valid.filter(is_deep).isEmpty():
+        rest = number_rows(_ranked_matches(search, rows_by_listing, ranks, is_deep), order, group="request_id")
         numbered = numbered.unionByName(rest.select(*cols))
     shown = numbered.filter(
         (F.col("page_size") == -1)
@@ -169,7 +256,8 @@ def listing_request_pages(requests: DataFrame, rows_by_listing: dict[str, DataFr
 
 def listing_request_counts(requests: DataFrame, rows_by_listing: dict[str, DataFrame]) -> DataFrame:
     """Footer figures for every request: total, filtered, first and last row, page count."""
-    matches = request_matches(requests.filter(F.col("listing").isin(*rows_by_listing.keys())), rows_by_listing)
+    search = prepare_search(requests.filter(F.col("listing").isin(*rows_by_listing.keys())), rows_by_listing)
+    matches = request_matches(search, rows_by_listing)
     filtered = matches.groupBy("request_id").agg(F.count(F.lit(1)).alias("_filtered"))
     totals = reduce(
         DataFrame.unionByName,

@@ -15,6 +15,11 @@ joins, aggregates and forward as-of lookups (see ``asof.next_after``).
 4. Versions starting before the death were applied; the live table is the
    last version of every row that never died.
 
+All of this is found on keys, seqs and e-mails alone; the text columns join
+once, at the end.  Profiles that no update or delete can concern take no part:
+a Bloom filter of the log's keys and addresses lets them pass by, so they are
+neither shuffled nor checkpointed, however few rows a log has.
+
 The input log is normalised: ``seq`` (unique order), ``op`` (one of insert,
 update, delete_id, delete_email), ``accepted``, ``target_id`` (update and
 delete_id), ``match_email`` (delete_email) and the 16 payload columns holding
@@ -25,13 +30,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordkit.functions.text import email_key
 from recordkit.operators.asof import SeqBuckets, next_after
+from recordkit.operators.bloom import BloomFilter
 from recordkit.operators.ranking import number_by_buckets
-from recordkit.operators.skew import balanced_join
+from recordkit.operators.skew import balanced_join, split_keys
 from recordkit.schemas import PROFILE_KEY, PROFILE_TEXT_COLUMNS
 from recordkit.workspace import materialize
 
@@ -56,11 +62,13 @@ class Replay:
     """Key high-water mark the inserts counted from."""
     inserted: DataFrame
     """Keys given to accepted inserts (every accepted insert is applied)."""
+    live: DataFrame
+    """Keys of the live profiles."""
 
     def summary(self) -> DataFrame:
         """One row: high_water, inserts_applied, next_high_water, live_rows."""
         inserted = self.inserted.select(F.lit(1).alias("_i"), F.lit(0).alias("_l"))
-        live = self.table.select(F.lit(0).alias("_i"), F.lit(1).alias("_l"))
+        live = self.live.select(F.lit(0).alias("_i"), F.lit(1).alias("_l"))
         counts = inserted.unionByName(live).agg(
             F.coalesce(F.sum("_i"), F.lit(0)).cast("long").alias("inserts_applied"),
             F.coalesce(F.sum("_l"), F.lit(0)).cast("long").alias("live_rows"),
@@ -80,6 +88,14 @@ def default_high_water(profiles: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
+def _key_mark(key) -> Column:
+    return F.xxhash64(F.lit("key"), F.col(key).cast("long"))
+
+
+def _email_mark(email) -> Column:
+    return F.xxhash64(F.lit("e-mail"), email)
+
+
 def replay(
     profiles: DataFrame,
     log: DataFrame,
@@ -96,29 +112,39 @@ def replay(
     log = materialize(log.select("seq", "op", "accepted", "target_id", "match_email", *TEXT, *[c for c in carry if c != "op"]))
     if buckets is None:
         buckets = SeqBuckets.of(log, "seq")
-    acc = log.filter(F.col("accepted"))
+    acc = log.filter(F.col("accepted")).select(
+        "seq", "op", F.col("target_id").alias(KEY), email_key("match_email").alias("_match"), email_key("employee_email").alias("_ek")
+    )
+
+    # Profiles that the log may change, and those that it leaves as they are.
+    by_key = acc.filter(F.col("op").isin("update", "delete_id")).select(_key_mark(KEY).alias("_mark"))
+    by_email = acc.filter((F.col("op") == "delete_email") & F.col("_match").isNotNull()).select(_email_mark("_match").alias("_mark"))
+    asked_for = BloomFilter.of(by_key.unionByName(by_email), "_mark", log.count())
+    near = asked_for.may_hold(_key_mark(KEY)) | asked_for.may_hold(_email_mark(email_key("employee_email")))
+    concerned = profiles.filter(near).select(KEY, *TEXT)
+    others = profiles.filter(~near).select(KEY, *TEXT)
 
     # 1. Births: existing rows, then accepted inserts numbered in seq order.
     inserts = number_by_buckets(
-        acc.filter(F.col("op") == "insert").select("seq", *TEXT), [F.col("seq").asc()], F.col("seq"), "_k", buckets
+        acc.filter(F.col("op") == "insert").select("seq", "_ek"), [F.col("seq").asc()], F.col("seq"), "_k", buckets
     )
     born_new = inserts.select(
-        (F.lit(high_water).cast("long") + F.col("_k")).alias(KEY),
-        F.col("seq").alias("from_seq"),
-        F.col("seq").alias("birth"),
-        *TEXT,
+        (F.lit(high_water).cast("long") + F.col("_k")).alias(KEY), F.col("seq").alias("from_seq"), F.col("seq").alias("birth"), "_ek"
     )
-    born_old = profiles.select(
-        KEY, F.lit(BEFORE_LOG).alias("from_seq"), F.lit(BEFORE_LOG).alias("birth"), *TEXT
+    born_old = concerned.select(
+        KEY, F.lit(BEFORE_LOG).alias("from_seq"), F.lit(BEFORE_LOG).alias("birth"), email_key("employee_email").alias("_ek")
     )
-    births = born_old.unionByName(born_new)
-    birth_of = births.select(KEY, "birth")
+    births = materialize(born_old.unionByName(born_new))
+    birth_of = births.select(F.col(KEY).alias("_bk"), "birth")
+
+    # One key may draw a large share of all requests; such keys are found once and salted in every join below.
+    targets = acc.filter(F.col(KEY).isNotNull()).select(F.xxhash64(KEY).alias("_h"))
+    crowded = split_keys(targets, targets, "left")
 
     # 2. Versions: births plus updates of a key after its birth.
-    # One key may draw a large share of all updates: salt it (birth_of has one row per key).
-    asked = acc.filter(F.col("op") == "update").select(F.col("target_id").alias(KEY), F.col("seq").alias("from_seq"), *TEXT)
+    asked = acc.filter(F.col("op") == "update").select(KEY, F.col("seq").alias("from_seq"), "_ek")
     updates = (
-        balanced_join(asked, birth_of.withColumnRenamed(KEY, "_bk"), F.col(KEY), F.col("_bk"), "left", left_spread=F.col("from_seq"))
+        balanced_join(asked, birth_of, F.col(KEY), F.col("_bk"), "left", left_spread=F.col("from_seq"), split=crowded)
         .drop("_bk")
         .filter(F.col("from_seq") > F.col("birth"))
     )
@@ -130,23 +156,18 @@ def replay(
     )
 
     # 3. Deaths: first delete_id after birth; first matching delete_email in a version's lifetime.
-    delete_ids = acc.filter(F.col("op") == "delete_id").select(F.col("target_id").alias(KEY), F.col("seq").alias("_ds"))
-    # Births have one row per key, so the first delete_id after a birth is a
-    # join (salted: one key may draw many deletes), a filter and a minimum.
+    delete_ids = acc.filter(F.col("op") == "delete_id").select(KEY, F.col("seq").alias("_ds"))
+    # Births have one row per key, so the first delete_id after a birth is a join, a filter and a minimum.
     death_by_id = (
-        balanced_join(delete_ids, birth_of.withColumnRenamed(KEY, "_bk"), F.col(KEY), F.col("_bk"), "left", left_spread=F.col("_ds"))
+        balanced_join(delete_ids, birth_of, F.col(KEY), F.col("_bk"), "left", left_spread=F.col("_ds"), split=crowded)
         .filter(F.col("_ds") > F.col("birth"))
         .groupBy(KEY)
         .agg(F.min("_ds").alias("death"))
     )
-    delete_emails = (
-        acc.filter(F.col("op") == "delete_email")
-        .select(email_key("match_email").alias("_ek"), F.col("seq").alias("_ds"))
-        .filter(F.col("_ek").isNotNull())
-    )
-    version_emails = versions.select(KEY, "from_seq", "next_from", email_key("employee_email").alias("_ek")).filter(
-        F.col("_ek").isNotNull()
+    delete_emails = acc.filter((F.col("op") == "delete_email") & F.col("_match").isNotNull()).select(
+        F.col("_match").alias("_ek"), F.col("seq").alias("_ds")
     )
+    version_emails = versions.select(KEY, "from_seq", "next_from", "_ek").filter(F.col("_ek").isNotNull())
     death_by_email = (
         next_after(version_emails, delete_emails, ["_ek"], "from_seq", "_ds", "death", buckets, salt_hot_keys=True)
         .filter(F.col("death").isNotNull() & (F.col("next_from").isNull() | (F.col("death") < F.col("next_from"))))
@@ -157,15 +178,27 @@ def replay(
 
     # 4. Applied versions and their end.
     applied = balanced_join(
-        versions, deaths.withColumnRenamed(KEY, "_dk"), F.col(KEY), F.col("_dk"), "left", left_spread=F.col("from_seq")
+        versions.drop("_ek"), deaths.withColumnRenamed(KEY, "_dk"), F.col(KEY), F.col("_dk"), "left",
+        left_spread=F.col("from_seq"), split=crowded,
     ).drop("_dk")
     applied = applied.filter(F.col("death").isNull() | (F.col("from_seq") < F.col("death")))
     ends_by_next = F.col("next_from").isNotNull() & (F.col("death").isNull() | (F.col("next_from") < F.col("death")))
     applied = applied.withColumn("to_seq", F.when(ends_by_next, F.col("next_from")).otherwise(F.col("death")))
     applied = applied.withColumn("removed", F.coalesce(F.col("to_seq") == F.col("death"), F.lit(False)))
 
-    table = applied.filter(F.col("to_seq").isNull()).select(KEY, *TEXT)
-    versions_out = applied.select(
+    def with_texts(rows: DataFrame) -> DataFrame:
+        """The text columns of each version, from the table or from the request that stored them."""
+        stored = rows.filter(F.col("from_seq") == F.lit(BEFORE_LOG)).join(concerned, KEY)
+        requested = log.select(F.col("seq").alias("from_seq"), *TEXT)
+        return stored.unionByName(rows.filter(F.col("from_seq") != F.lit(BEFORE_LOG)).join(requested, "from_seq"))
+
+    current = applied.filter(F.col("to_seq").isNull())
+    table = with_texts(current.select(KEY, "from_seq")).select(KEY, *TEXT).unionByName(others)
+    unchanged = others.select(
+        KEY, F.lit(BEFORE_LOG).alias("from_seq"), F.lit(None).cast("long").alias("to_seq"), F.lit(False).alias("removed"), *TEXT
+    )
+    history = with_texts(applied.select(KEY, "from_seq", "to_seq", "removed")).unionByName(unchanged)
+    versions_out = history.select(
         KEY,
         F.when(F.col("from_seq") == F.lit(BEFORE_LOG), F.lit(-1)).otherwise(F.col("from_seq")).cast("long").alias("from_seq"),
         F.col("to_seq").cast("long"),
@@ -205,4 +238,5 @@ def replay(
         versions=versions_out,
         high_water=high_water,
         inserted=born_new.select(KEY),
+        live=current.select(KEY).unionByName(others.select(KEY)),
     )

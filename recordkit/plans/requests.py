@@ -48,9 +48,10 @@ def request_body_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_requests(spark: SparkSession, tables_dir: str, high_water: int | None = None) -> Replay:
     profiles = load(spark, tables_dir, "profiles")
     hw = default_high_water(profiles) if high_water is None else int(high_water)
-    # Copies are dropped before any body is parsed.
-    lines = distinct_requests(load(spark, tables_dir, "request_bodies"))
-    log = normalise_requests(sequence_requests(decode_profiles_json(lines)))
+    # Copies are dropped and lines numbered before any body is parsed: numbering
+    # samples its input first, and its sort moves bodies rather than all their fields.
+    lines = sequence_requests(distinct_requests(load(spark, tables_dir, "request_bodies")))
+    log = normalise_requests(materialize(decode_profiles_json(lines)))
     return replay(profiles, log, hw, carry=("body_id", "endpoint"))
 
 

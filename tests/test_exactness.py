@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recordkit.functions.text import NUMBER_PATTERN, number_key
 from recordkit.operators.asof import SeqBuckets, next_after
 from recordkit.operators.components import connected_components
+from recordkit.operators.mutations import assign_ids
 from recordkit.operators.listing import JOB_LISTING, listing_counts, page_rows
 from recordkit.plans import streams
 from recordkit.plans.lookups import email_lookup_requests
@@ -92,15 +93,27 @@ def test_one_crowded_key_in_one_bucket_is_quick(spark):
     n = 100_000
     events = spark.range(n).select(F.lit(1).alias("k"), F.col("id").alias("s"))
     began = time.time()
-    got = next_after(events, events.withColumnRenamed("s", "e"), ["k"], "s", "e", "n", SeqBuckets(0, 0, n, 1))
+    got = next_after(events, events.withColumnRenamed("s", "e"), ["k"], "s", "e", "n", SeqBuckets(0))
     assert got.filter((F.col("n") == F.col("s") + 1) | ((F.col("s") == n - 1) & F.col("n").isNull())).count() == n
     assert time.time() - began < 30
 
 
-def test_stray_seqs_do_not_crowd_the_buckets(spark):
-    seqs = spark.range(10_000).select((F.col("id") + 10**12).alias("s")).unionByName(spark.createDataFrame([(5,)], "s long"))
-    largest = seqs.groupBy(SeqBuckets.of(seqs, "s").bucket("s").alias("b")).count().agg(F.max("count")).first()[0]
-    assert largest < 500
+@pytest.mark.parametrize("early", [1, 2000, 60_000])
+def test_clustered_seqs_are_cut_at_equal_row_counts(spark, early):
+    """Some seqs are small and the others start far away; keys still count in seq order."""
+    rows = 100_000
+    seqs = spark.range(rows).select((F.col("id") + F.when(F.col("id") < early, 0).otherwise(10**12)).alias("seq"))
+    sizes = [r["count"] for r in seqs.groupBy(SeqBuckets.of(seqs, "seq").bucket("seq").alias("b")).count().collect()]
+    assert max(sizes) < 3 * rows**0.5 and len(sizes) > rows**0.5 / 2
+    keyed = assign_ids(seqs, 50)
+    assert keyed.filter(F.col("employee_id") == F.when(F.col("seq") < early, F.col("seq")).otherwise(F.col("seq") - 10**12) + 51).count() == rows
+
+
+def test_buckets_follow_the_order_of_seqs(spark):
+    cuts = tuple(range(10, 2000, 7))
+    seqs = spark.createDataFrame([(i,) for i in [None, -5, 2, 3, *range(4, 2100, 3)]], "s long")
+    for s, b in seqs.select("s", SeqBuckets(3, cuts).bucket("s").alias("b")).collect():
+        assert b == (-2 if s is None else -1 if s < 3 else sum(c <= s for c in cuts))
 
 
 def test_long_chains_and_large_stars_become_components(spark):

@@ -112,3 +112,25 @@ def test_batch_requests_equal_single_requests(spark):
     counts = {r["request_id"]: tuple(r)[1:] for r in LR.listing_request_counts(requests, listing_rows).collect()}
     assert counts[2] == (5, 5, 3, 4, 3)
     assert counts[3][2:] == (0, 0, None) and counts[5][2:] == (0, 0, None)
+
+
+def test_requests_with_longer_terms_meet_only_rows_that_share_a_piece(spark):
+    """Crowded and rare pieces, repeated ones, phrases and symbols, against a plain search."""
+    names = [f"{'banana' if i % 3 else 'Bandana'} {i % 50} o'neill% 日本語{i}" for i in range(600)] + [None, "", "ab", " tab\t "]
+    rows = spark.createDataFrame([(i, n, None, f"P{i}") for i, n in enumerate(names)], "employee_id long, employee_username string, employee_email string, employee_pan string")
+    texts = ["ana", "banana", "BANDANA 7", '"ndana 1"', "o'neill% p59", "日本語12", "zzz", "ana zzz", "banana banana", "p10 ba"] * 3
+    requests = spark.createDataFrame(
+        [(i, "profiles", t, None, None, 0, -1) for i, t in enumerate(texts)],
+        "request_id long, listing string, search_text string, order_column string, descending boolean, page long, page_size long",
+    )
+    listing_rows = {"profiles": rows}
+    found = LR.request_matches(LR.prepare_search(requests, listing_rows), listing_rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    expected = []
+    for i, text in enumerate(texts):
+        terms = [t.strip('"') for t in (['"ndana 1"'] if '"' in text else text.lower().split())]
+        for key, name in enumerate(names):
+            hay = "  ".join([(name or "").strip(), "", f"P{key}"]).lower()
+            expected += [(i, key)] if all(t in hay for t in terms) else []
+    assert sorted((r["request_id"], r["row_key"]) for r in found.collect()) == expected

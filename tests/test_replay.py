@@ -209,3 +209,24 @@ def test_replay_with_hot_key_and_hot_email_equals_model(spark):
     assert {r["employee_id"]: {c: r[c] for c in TEXT} for r in result.table.collect()} == table
     got = {r["seq"]: (r["op"], r["status"], r["ok"], r["rows_affected"]) for r in result.outcomes.collect()}
     assert got == outcomes
+
+
+def test_profiles_that_no_change_concerns_take_no_part(spark, monkeypatch):
+    """Ten changes to a large table: the rest of it is neither shuffled nor checkpointed."""
+    from recordkit.operators import replay as engine
+
+    stored = spark.range(1, 50_001).select(
+        F.col("id").alias("employee_id"),
+        *[F.concat(F.col("id"), F.lit("@example.com") if c == "employee_email" else F.lit(c)).alias(c) for c in TEXT],
+    )
+    changes = [change(i, "update", key_email=f"new{i}@example.com", employee_id=100 * i) for i in range(1, 6)]
+    changes += [change(6, "delete_id", employee_id=7), change(7, "delete_email", key_email="8@EXAMPLE.com"), change(8, "insert"),
+                change(9, "delete_email", key_email="new1@example.com"), change(10, "delete_id", employee_id=10**9)]
+    kept, plain = [], engine.materialize
+    monkeypatch.setattr(engine, "materialize", lambda df: kept.append(plain(df)) or kept[-1])
+    result = replay(stored, normalise_changes(spark.createDataFrame(changes, CHANGE_SCHEMA)), 50_000)
+    assert max(df.count() for df in kept) < 200
+    rows = {r["employee_id"]: r["employee_email"] for r in result.table.select("employee_id", "employee_email").collect()}
+    assert len(rows) == 50_000 + 1 - 3 and not {7, 8, 100} & set(rows)
+    assert rows[200] == "new2@example.com" and rows[9] == "9@example.com" and rows[50_001] is None
+    assert result.outcomes.filter("ok").count() == 9
