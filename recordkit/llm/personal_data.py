@@ -55,6 +55,11 @@ def _digits(text: str) -> str:
     return "".join(_DIGITS.findall(text))
 
 
+def _in_byte(number: str) -> bool:
+    """Whether a number without leading zeros is at most 255."""
+    return len(number) < 4 and int(number or 0) < 256
+
+
 def luhn(number: str) -> bool:
     """Whether the check digit of a card number is right."""
     digits = [int(d) for d in reversed(number)]
@@ -81,7 +86,7 @@ def strict_spans(text: str) -> list[Span]:
     found: list[Span] = [("email", *span) for span in _addresses(text, _SIGN, _DOMAIN)] if "@" in text else []
     if not _DIGITS.search(text):
         return found
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(n.lstrip("0")) < 4 and int(n) < 256 for n in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_in_byte(n.lstrip("0")) for n in m[0].split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return found
