@@ -73,8 +73,7 @@ def test_documents_are_encoded_and_decoded(spark, pieces):
 
 def test_words_equal_the_library(words):
     encode, library = token_files.WordEncoder(words), Tokenizer.from_file(words)
-    library.encode_special_tokens = True
-    for text in _texts(500):
+    for text in [*_texts(500), "a <|endoftext|> b<|endoftext|>c <|ENDOFTEXT|>"]:
         assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
@@ -89,7 +88,6 @@ def test_packed_ids_come_back_from_any_place(bits):
 
 def test_token_files_hold_all_documents_in_order(spark, words, tmp_path):
     library = Tokenizer.from_file(words)
-    library.encode_special_tokens = True
     rows = [(i, t) for i, t in enumerate(_texts(60))] + [(70, None), (None, "without id"), (5, "again"), (5, "again")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, start int").repartition(5)
     path = str(tmp_path / "ids")
