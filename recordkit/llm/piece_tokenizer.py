@@ -22,6 +22,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ CODES = 0x110000
 SHORT = 64
 
 #: The most words searched at once, which bounds the arrays.
-TOGETHER = 20_000
+TOGETHER = 8_000
 
 #: A piece that lies across a cut or ends at it: its start and end, counted from the cut.
 State = tuple[int, int]
@@ -80,10 +81,10 @@ class Spelling:
 class PieceModel:
     """Pieces and merge scores of a SentencePiece BPE model file without text normalisation.
 
-    About ``most`` words and as many pairs of pieces are remembered at a time.
+    Words are remembered while they take about ``most`` bytes; so are pairs of pieces.
     """
 
-    def __init__(self, model_file: str, most: int = 100_000):
+    def __init__(self, model_file: str, most: int = 24 << 20):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -105,7 +106,7 @@ class PieceModel:
         self._number_merges()
         self.stable: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-        self.most = most
+        self.known_bytes, self.most = 0, most
         spelled = [b""] * len(every)
         for piece, i in self.ids.items():
             spelled[i] = piece.replace(SPACE, " ").encode()
@@ -284,7 +285,10 @@ class PieceModel:
     def _learn(self, words: set[str]) -> None:
         """Remembers the ids of words."""
         short = []
-        for word in words.difference(self.known):
+        new = words.difference(self.known)
+        # What Python takes for a word, its ids and their place in the dictionary.
+        self.known_bytes += sum(240 + 4 * len(word) for word in new)
+        for word in new:
             if len(word) <= SHORT and self.letters_known.issuperset(word):
                 short.append(word)
             else:
@@ -295,9 +299,10 @@ class PieceModel:
 
     def _of_words(self, texts: list[str]) -> list[bytes]:
         """The ids of texts in which no piece runs across the ends."""
-        if len(self.known) > self.most:
+        if self.known_bytes > self.most:
             self.known.clear()
-        if len(self.stable) > self.most:
+            self.known_bytes = 0
+        if 256 * len(self.stable) > self.most:
             self.stable.clear()
         words = [self.word.findall(text) for text in texts]
         self._learn(set().union(*words))
@@ -370,11 +375,19 @@ def best_states(matrices: list[Matrix]) -> list[State]:
     return [*states, (0, 0)][::-1]
 
 
-def _slices(batches: Iterator[pd.DataFrame], rows: int = 100) -> Iterator[pd.DataFrame]:
-    """The batches in smaller parts, whose ids take less memory at once."""
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 100) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts: only one part's texts and ids are Python objects at a time."""
     for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.iloc[at : at + rows]
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def _batch(**columns: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
 def encode_documents(documents: DataFrame, model_file: str, chunk: int = 32_768) -> DataFrame:
@@ -389,24 +402,25 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = 32_768)
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": model.encode([t or "" for t in batch["text"]])})
+            texts = batch.column("text").to_pylist()
+            yield _batch(doc_id=batch.column("doc_id"), ids=_lists(model.encode([text or "" for text in texts])))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Chunks with enough text around them for any piece that lies across their ends."""
-        for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                text = marked(text)
-                for k, begin in enumerate(range(0, len(text), chunk)):
-                    low, high = max(0, begin - margin), min(len(text), begin + chunk + margin)
-                    yield pd.DataFrame({"key": [key], "k": k, "begin": begin - low, "end": min(begin + chunk, len(text)) - low, "text": text[low:high]})
-
-    def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [model.matrix(*x) for x in zip(batch["text"], batch["begin"], batch["end"])]
-            cells = [[[*a, *b] for a, b in m] for m in found]
-            yield batch[["key", "k"]].assign(cells=cells, scores=[list(m.values()) for m in found])
+        for batch in _slices(batches, 1):
+            text, key = marked(batch.column("text")[0].as_py()), batch.column("key")
+            for k, begin in enumerate(range(0, len(text), chunk)):
+                low, high = max(0, begin - margin), min(len(text), begin + chunk + margin)
+                numbers = {"k": k, "begin": begin - low, "end": min(begin + chunk, len(text)) - low}
+                yield _batch(key=key, **{name: pa.array([n], pa.int32()) for name, n in numbers.items()}, text=pa.array([text[low:high]]))
+
+    def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, 8):
+            found = [model.matrix(row["text"], row["begin"], row["end"]) for row in batch.to_pylist()]
+            cells = pa.array([[[*a, *b] for a, b in m] for m in found], pa.list_(pa.list_(pa.int32())))
+            yield _batch(key=batch.column("key"), k=batch.column("k"), cells=cells, scores=pa.array([list(m.values()) for m in found], pa.list_(pa.float64())))
 
     def choose(chunks: pd.DataFrame) -> pd.DataFrame:
         """The pieces across the cuts of one text, from a few numbers for each of its chunks."""
@@ -417,22 +431,22 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = 32_768)
         ])
         return chunks[["key", "k"]].assign(entry=[list(s) for s in states[:-1]], exit=[list(s) for s in states[1:]])
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, 8):
             found = [
-                np.frombuffer(model.between(text, begin, end, tuple(entry), tuple(leave)), dtype=np.int32)
-                for text, begin, end, entry, leave in zip(batch["text"], batch["begin"], batch["end"], batch["entry"], batch["exit"])
+                np.frombuffer(model.between(row["text"], row["begin"], row["end"], tuple(row["entry"]), tuple(row["exit"])), dtype=np.int32)
+                for row in batch.to_pylist()
             ]
-            yield batch[["key", "k"]].assign(ids=found)
+            yield _batch(key=batch.column("key"), k=batch.column("k"), ids=_lists(found))
 
     long_rows = rows.filter(is_long).withColumn("key", F.xxhash64("doc_id", "text"))
     texts = long_rows.groupBy("key").agg(F.min("text").alias("text"))
-    chunks = texts.mapInPandas(cut, "key long, k int, begin int, end int, text string").repartition("key", "k")
-    small = chunks.mapInPandas(matrices, "key long, k int, cells array<array<int>>, scores array<double>")
+    chunks = texts.mapInArrow(cut, "key long, k int, begin int, end int, text string").repartition("key", "k")
+    small = chunks.mapInArrow(matrices, "key long, k int, cells array<array<int>>, scores array<double>")
     states = small.groupBy("key").applyInPandas(choose, "key long, k int, entry array<int>, exit array<int>")
-    parts = chunks.join(states, ["key", "k"]).mapInPandas(finish, "key long, k int, ids array<int>")
+    parts = chunks.join(states, ["key", "k"]).mapInArrow(finish, "key long, k int, ids array<int>")
     joined = parts.groupBy("key").agg(F.flatten(F.sort_array(F.collect_list(F.struct("k", "ids"))).ids).alias("ids"))
-    return rows.filter(~is_long).mapInPandas(whole, "doc_id long, ids array<int>").unionByName(
+    return rows.filter(~is_long).mapInArrow(whole, "doc_id long, ids array<int>").unionByName(
         long_rows.select("doc_id", "key").join(joined, "key").select("doc_id", "ids")
     )
 
@@ -441,8 +455,10 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids, text): the text that the ids of each document stand for; empty where there are none."""
     spelling = PieceModel(model_file).spelling
 
-    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=[spelling.decode(ids) for ids in batch["ids"]])
+            ids = batch.column("ids")
+            texts = [spelling.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid and len(row) else "" for row in ids]
+            yield _batch(doc_id=batch.column("doc_id"), ids=ids, text=pa.array(texts, pa.string()))
 
-    return encoded.select("doc_id", "ids").mapInPandas(decoded, "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, text string")
