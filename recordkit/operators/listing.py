@@ -33,6 +33,12 @@ class Listing:
     name: str
     key: str
     cells: tuple[str, ...]
+    unsearched: tuple[str, ...] = ()
+    """Cells that are shown and sorted, but that a search does not read."""
+
+    @property
+    def shown(self) -> tuple[str, ...]:
+        return self.cells + self.unsearched
 
     @property
     def default_column(self) -> str:
@@ -53,7 +59,7 @@ class OrderEntry:
 
 def display_rows(df: DataFrame, listing: Listing) -> DataFrame:
     """The key and the listing's cells, NULL shown as the empty string."""
-    return df.select(listing.key, *[display_cell(c).alias(c) for c in listing.cells])
+    return df.select(listing.key, *[display_cell(c).alias(c) for c in listing.shown])
 
 
 def profile_listing(profiles: DataFrame) -> DataFrame:
@@ -163,10 +169,10 @@ def browse(
 ) -> DataFrame:
     """The whole listing query: search, sort, page; output ``position``, key, cells."""
     order = order or [OrderEntry(listing.default_column)]
-    resolved = resolve_types(rows, order, listing.cells)
+    resolved = resolve_types(rows, order, listing.shown)
     found = search_rows(rows, text, listing.cells)
     shown = page_rows(found, sort_columns(resolved, listing.key), page, size)
-    return shown.select(F.col("position").cast("long"), listing.key, *listing.cells)
+    return shown.select(F.col("position").cast("long"), listing.key, *listing.shown)
 
 
 def page_figures(total: Column, filtered: Column, page: Column, size: Column) -> list[Column]:

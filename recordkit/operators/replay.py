@@ -64,6 +64,23 @@ class Replay:
     """Keys given to accepted inserts (every accepted insert is applied)."""
     live: DataFrame
     """Keys of the live profiles."""
+    before: DataFrame
+    """The stored profiles that the log may change; all others stay as they are."""
+    after: DataFrame
+    """What the log leaves of them and adds."""
+
+    def net_changes(self) -> DataFrame:
+        """What turns the stored table into the replayed one: employee_id, action, 16 columns.
+
+        One row for each key that differs: ``insert``, ``update`` with all new
+        values, or ``delete`` with none.  Only rows that the log may change are
+        compared.
+        """
+        old = self.before.select(F.col(KEY).alias("_old_key"), F.struct(*TEXT).alias("_old"))
+        new = self.after.select(F.col(KEY).alias("_new_key"), F.struct(*TEXT).alias("_new"))
+        joined = old.join(new, F.col("_old_key") == F.col("_new_key"), "full").filter(~F.col("_old").eqNullSafe(F.col("_new")))
+        action = F.when(F.col("_old_key").isNull(), "insert").when(F.col("_new_key").isNull(), "delete").otherwise("update")
+        return joined.select(F.coalesce("_new_key", "_old_key").alias(KEY), action.alias("action"), "_new.*")
 
     def summary(self) -> DataFrame:
         """One row: high_water, inserts_applied, next_high_water, live_rows."""
@@ -193,7 +210,7 @@ def replay(
         return stored.unionByName(rows.filter(F.col("from_seq") != F.lit(BEFORE_LOG)).join(requested, "from_seq"))
 
     current = applied.filter(F.col("to_seq").isNull())
-    table = with_texts(current.select(KEY, "from_seq")).select(KEY, *TEXT).unionByName(others)
+    after = with_texts(current.select(KEY, "from_seq")).select(KEY, *TEXT)
     unchanged = others.select(
         KEY, F.lit(BEFORE_LOG).alias("from_seq"), F.lit(None).cast("long").alias("to_seq"), F.lit(False).alias("removed"), *TEXT
     )
@@ -233,10 +250,12 @@ def replay(
         )
     )
     return Replay(
-        table=table,
+        table=after.unionByName(others),
         outcomes=outcomes,
         versions=versions_out,
         high_water=high_water,
         inserted=born_new.select(KEY),
         live=current.select(KEY).unionByName(others.select(KEY)),
+        before=concerned,
+        after=after,
     )

@@ -3,6 +3,8 @@ batches of listing requests, over a folder of tables."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,13 @@ def profile_listing_page(
     return L.browse(_profile_rows(spark, tables_dir), L.PROFILE_LISTING, text, order, page, size)
 
 
+def profile_listing_page_search(spark: SparkSession, tables_dir: str, text: str = "Example an") -> DataFrame:
+    """Every profile that a search keeps, the most experienced first; experience is shown but not searched."""
+    listing = replace(L.PROFILE_LISTING, unsearched=("employee_exp",))
+    rows = L.display_rows(load(spark, tables_dir, "profiles"), listing)
+    return L.browse(rows, listing, text, [L.OrderEntry("employee_exp", True, "number")], 0, -1)
+
+
 def job_listing_page(
     spark: SparkSession,
     tables_dir: str,
@@ -197,3 +206,11 @@ WHERE contains(lower(employee_username || '  ' || employee_email || '  ' || empl
 JOB_SEARCH_MATCHES_SQL = f"""SELECT * FROM ({_JOB_CELLS_SQL}) c
 WHERE contains(lower(job_id || '  ' || job_description || '  ' || job_status || '  ' || contact_person_details),
   '{DEFAULT_JOB_SEARCH}')"""
+
+PROFILE_LISTING_PAGE_SEARCH_SQL = f"""SELECT row_number() OVER (ORDER BY
+    CASE WHEN regexp_full_match(employee_exp, {_NUMBER}) THEN CAST(employee_exp AS DOUBLE) END DESC NULLS LAST,
+    employee_id) AS position, *
+FROM (SELECT employee_id, coalesce(employee_username, '') AS employee_username, coalesce(employee_email, '') AS employee_email,
+  coalesce(employee_pan, '') AS employee_pan, coalesce(employee_exp, '') AS employee_exp FROM profiles) c
+WHERE contains(lower(employee_username || '  ' || employee_email || '  ' || employee_pan), 'example')
+  AND contains(lower(employee_username || '  ' || employee_email || '  ' || employee_pan), 'an')"""

@@ -230,3 +230,21 @@ def test_profiles_that_no_change_concerns_take_no_part(spark, monkeypatch):
     assert len(rows) == 50_000 + 1 - 3 and not {7, 8, 100} & set(rows)
     assert rows[200] == "new2@example.com" and rows[9] == "9@example.com" and rows[50_001] is None
     assert result.outcomes.filter("ok").count() == 9
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_net_changes_lead_from_the_stored_table_to_the_replayed_one(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    (table, _, _), _ = _model(spark, tables)
+    stored = {r["employee_id"]: {c: r[c] for c in TEXT} for r in spark.read.parquet(f"{tables}/profiles.parquet").collect()}
+    expected = [(k, "delete", dict.fromkeys(TEXT)) for k in stored.keys() - table.keys()]
+    expected += [(k, "update" if k in stored else "insert", row) for k, row in table.items() if stored.get(k) != row]
+    got = [(r["employee_id"], r["action"], {c: r[c] for c in TEXT}) for r in change_log.profile_net_changes(spark, tables).collect()]
+    by_key = lambda change: change[0]
+    assert sorted(got, key=by_key) == sorted(expected, key=by_key)
+
+
+def test_replay_above_a_higher_mark_issues_no_old_key(spark, small):
+    (table, _, _), _ = _model(spark, small, high_water=_model(spark, small)[1] + 1000)
+    got = change_log.change_log_replay_high_water(spark, small)
+    assert {r["employee_id"]: {c: r[c] for c in TEXT} for r in got.collect()} == table
