@@ -45,7 +45,7 @@ def stream_save_requests(
         if last is None:
             table, hw = profiles, high_water
         else:
-            table, hw = spark.read.schema(PROFILE_SCHEMA).parquet(last["table_path"]), int(last["high_water"])
+            table, hw = versions.table_of(last, PROFILE_SCHEMA), int(last["high_water"])
         # Decoded once per batch, so filters on the result do not parse bodies again.
         decoded = materialize(decode_profiles_json(batch).drop(PROFILE_KEY))
         reason = F.when(F.col("malformed"), F.lit("malformed")).when(any_too_long(TEXT), F.lit("too_long"))
@@ -57,7 +57,7 @@ def stream_save_requests(
             [F.col("received_at").asc_nulls_first(), F.col("body_id").asc()],
         )
         added = accepted.select(*PROFILE_COLUMNS)
-        versions.commit(batch_id, table.select(*PROFILE_COLUMNS).unionByName(added), refused, hw + added.count())
+        versions.commit(batch_id, table.select(*PROFILE_COLUMNS).unionByName(added), refused, hw + added.count(), added.select(PROFILE_KEY))
 
     writer = saves.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

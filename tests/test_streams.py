@@ -47,7 +47,7 @@ def test_change_stream_with_restart_equals_batch_replay(spark, small):
 
     def run():
         stream = read_stream(spark, source, CHANGE_SCHEMA, file_pattern="*.parquet", max_files_per_trigger=1)
-        q = stream_changes(stream, profiles, hw, out, ckpt)
+        q = stream_changes(stream, profiles, hw, out, ckpt, range_keys=64)
         q.awaitTermination()
 
     # First run sees the first half of the files; the restart sees the rest.
@@ -114,6 +114,35 @@ def test_retried_batch_commits_once(spark):
     assert got == [10, 11]
 
 
+def test_a_batch_writes_only_the_ranges_that_it_changes(spark):
+    work = tempfile.mkdtemp(prefix="ranges-")
+    versions = VersionedTable(spark, work, range_keys=10)
+    schema = "employee_id bigint, employee_username string"
+
+    def table(names):
+        return spark.createDataFrame(sorted(names.items()), schema)
+
+    def keys(*changed):
+        return spark.createDataFrame([(k,) for k in changed], "employee_id bigint")
+
+    names = {k: f"n{k}" for k in range(1, 50)}
+    versions.commit(0, table(names), None, 49, keys())
+    first = versions._ranges(versions.latest_before())
+    del names[41], names[42]
+    names |= {7: "new", 50: "added"}
+    for k in range(20, 30):
+        del names[k]
+    versions.commit(1, table(names), None, 50, keys(7, 41, 42, 50, *range(20, 30)))
+    second = versions._ranges(versions.latest_before())
+    assert sorted(first) == [0, 1, 2, 3, 4] and sorted(second) == [0, 1, 3, 4, 5]
+    assert [r for r in second if second[r] == first.get(r)] == [1, 3]
+    assert dict(map(tuple, versions.table(schema).collect())) == names
+    versions.commit(2, table(names), None, 50, keys())
+    assert versions._ranges(versions.latest_before()) == second
+    versions.commit(3, table({}), None, 50, keys(*names))
+    assert versions.table(schema).count() == 0
+
+
 def test_lookup_stream_restart_answers_each_request_once(spark, small):
     from recordkit.schemas import LOOKUP_SCHEMA
     from recordkit.streaming.lookups import stream_lookups
