@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordkit.functions.text import email_key
+from recordkit.operators.skew import hot_keys
 from recordkit.schemas import PROFILE_KEY
 
 
@@ -22,11 +23,17 @@ def stream_lookups(
 
     A stream-static inner join on the lower-cased e-mail; the Parquet file
     sink and the checkpoint together answer each request exactly once, also
-    across restarts.
+    across restarts.  The profiles of a crowded address are dealt to many
+    tasks, and each request for it goes to all of them.
     """
-    asked = lookups.select("request_id", email_key("key_email").alias("_ek")).filter(F.col("_ek").isNotNull())
     held = profiles.select(PROFILE_KEY, email_key("employee_email").alias("_ek")).filter(F.col("_ek").isNotNull())
-    answers = asked.join(held, "_ek").select("request_id", PROFILE_KEY)
+    asked = lookups.select("request_id", email_key("key_email").alias("_ek")).filter(F.col("_ek").isNotNull())
+    parts = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # At most one address for each partition is crowded.
+    crowded = F.col("_ek").isin(list(hot_keys(held, "_ek", parts)))
+    held = held.withColumn("_part", F.when(crowded, F.pmod(F.xxhash64(PROFILE_KEY), F.lit(parts)).cast("int")).otherwise(0))
+    every = F.when(crowded, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    answers = asked.withColumn("_part", F.explode(every)).join(held, ["_ek", "_part"]).select("request_id", PROFILE_KEY)
     writer = answers.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()

@@ -167,3 +167,27 @@ def test_lookup_stream_restart_answers_each_request_once(spark, small):
     expected = lookup_many(profiles, lookups)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_crowded_address_is_answered_by_many_tasks(spark, tmp_path):
+    from recordkit.streaming.lookups import stream_lookups
+
+    desk = F.when(F.col("id") % 3 == 0, F.lit("Desk@example.com")).otherwise(F.concat("id", F.lit("@example.com")))
+    profiles = spark.range(6000).select(F.col("id").alias("employee_id"), desk.alias("employee_email"))
+    asked = spark.createDataFrame([(1, "desk@EXAMPLE.com"), (2, "1@example.com"), (3, None), (4, "nobody")], "request_id long, key_email string")
+    asked.write.parquet(str(tmp_path / "in"))
+    stream = read_stream(spark, str(tmp_path / "in"), "request_id long, key_email string")
+    # Joined by a shuffle whose small parts stay apart, as they would in a large table.
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        stream_lookups(stream, profiles, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert got.count() == 2001 and got.filter("request_id = 2").first()["employee_id"] == 1
+    sizes = got.filter("request_id = 1").groupBy(F.input_file_name()).count().collect()
+    assert len(sizes) > 3 and max(r["count"] for r in sizes) < 1000
