@@ -131,6 +131,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
         self.model = self.tokenizer.model
         self.letters = _Letters(self.tokenizer)
         self.known: dict[bytes, bytes] = {}
@@ -140,6 +141,8 @@ class WordEncoder:
     def _of_text(self, text: str) -> bytes:
         if text.isalpha() and is_normalized("NFC", text) and OTHER not in (spelled := text.translate(self.letters)):
             return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        # Looking for special tokens takes time, so it is left out for texts that name none.
+        self.tokenizer.encode_special_tokens = not any(name in text for name in self.names)
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, word: bytes) -> bytes:
@@ -236,11 +239,18 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = False) -> DataF
                     yield out.assign(ids=ids) if with_ids else out
                     start += int(ends[-1])
 
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How many ids each file holds, from the heads of its records."""
+        for batch in batches:
+            for content in batch["content"]:
+                heads = [(record.part, int(record.lengths.sum())) for record in records(content)]
+                yield pd.DataFrame(heads, columns=["part", "n"])
+
     files = spark.read.format("binaryFile").load(path).select("content")
     found = files.mapInPandas(parsed, schema)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per file.
-    offsets = found.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
+    offsets = files.mapInPandas(counted, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
     return found.join(F.broadcast(offsets), "part").withColumn("start", F.col("start") + F.col("before")).drop("part", "before")
