@@ -35,7 +35,7 @@ def test_search_equals_brute_force(spark, vectors, scale):
 
 
 def test_near_vectors_find_the_links(spark, vectors):
-    got = {r["vec_id"]: r for r in vector_neighbours.near_vectors(spark.createDataFrame(vectors, SCHEMA), block_values=512).collect()}
+    got = {r["vec_id"]: r for r in vector_neighbours.near_vectors(spark.createDataFrame(vectors, SCHEMA)).collect()}
     usable = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in vectors if v and all(x is not None and np.isfinite(x) for x in v) and any(v)}
     links = {i: sum(float(v @ w) >= 0.95 for j, w in usable.items() if j != i) for i, v in usable.items()}
     assert len(got) == len(vectors) and {i: got[i]["n_links"] for i in links} == links and sum(links.values()) > 0
@@ -59,3 +59,18 @@ def test_near_vectors_miss_no_link_in_a_crowd(spark):
     got = vector_neighbours.near_vectors(frame).orderBy("vec_id").collect()
     assert near.sum(axis=1).max() > 1600
     assert [(r["n_links"], r["component_id"]) for r in got] == list(zip((near.sum(axis=1) - 1).tolist(), group.tolist()))
+
+
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_small_windows_meet_nearly_all_links(spark, size):
+    chance = np.random.default_rng(size)
+    # A third of the vectors at a mutual cosine of about 0.85, and pairs just above the limit inside and outside of it.
+    crowd = chance.standard_normal(32) + 0.42 * chance.standard_normal((size // 3, 32))
+    values = np.concatenate([crowd, chance.standard_normal((size // 3, 32))])
+    values = np.concatenate([values, values[::2] + 0.25 * chance.standard_normal((len(values[::2]), 32))])
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    got = np.array([r["n_links"] for r in vector_neighbours.near_vectors(frame, window=128).orderBy("vec_id").collect()])
+    assert (got <= links).all() and links.sum() > size / 10
+    assert got.sum() >= 0.95 * links.sum()
