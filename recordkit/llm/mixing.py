@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,16 +69,14 @@ def permuted(index: np.ndarray, n: int, key: Sequence[int]) -> np.ndarray:
 
 
 def _divide(slots: np.ndarray, wanted: int, rng: np.random.Generator) -> np.ndarray:
-    """How many of ``wanted`` slots, drawn from all without replacement, belong to each source."""
+    """How many of ``wanted`` slots, drawn from all at random, belong to each source; never more than it has."""
     total = int(slots.sum())
-    if total < 1_000_000_000:  # as far as numpy draws; a larger draw has next to no spread
+    if total < 1_000_000_000:  # as far as numpy draws without replacement
         return rng.multivariate_hypergeometric(slots, wanted, method="marginals")
-    exact = slots * (wanted / total)
-    part = np.minimum(exact.astype(np.int64), slots)
-    short = wanted - int(part.sum())
-    order = np.argsort(part - exact, kind="stable")
-    for i in order[part[order] < slots[order]][:short]:
-        part[i] += 1
+    part = np.zeros_like(slots)
+    while short := wanted - int(part.sum()):
+        left = slots - part
+        part += np.minimum(rng.multinomial(short, left / left.sum()), left)
     return part
 
 
@@ -236,15 +235,17 @@ def mixed_texts(mixed: DataFrame) -> DataFrame:
     columns = [c for c in mixed.columns if c not in ("size", "source_size", "target", "takes")]
     parts = [F.col(f"takes.{name}").alias(f"_mx_{name}") for name in ("round", "first_word", "words")]
     taken = mixed.filter(F.col("takes").isNotNull()).select(*columns, F.col("size").alias("_mx_size"), *parts)
-    return taken.mapInPandas(_cut_rounds, mixed.select(*columns).schema)
+    return taken.mapInArrow(_cut_rounds, mixed.select(*columns).schema)
 
 
-def _cut_rounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cut_rounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, texts = [], []
-        for at, (text, size, rounds, firsts, words) in enumerate(
-            zip(batch["text"], batch["_mx_size"], batch["_mx_round"], batch["_mx_first_word"], batch["_mx_words"])
-        ):
+        names = [name for name in batch.schema.names if not name.startswith("_mx_")]
+        place = next(i for i, name in enumerate(names) if name.lower() == "text")
+        values = [batch.column(c).to_pylist() for c in (names[place], "_mx_size", "_mx_round", "_mx_first_word", "_mx_words")]
+        for at, (text, size, *takes) in enumerate(zip(*values)):
+            rounds, firsts, words = map(np.array, takes)
             starts = None
             for r in np.unique(rounds):
                 chosen = rounds == r
@@ -255,4 +256,5 @@ def _cut_rounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         starts = [m.start() for m in re.finditer(WORD, text)] + [len(text)]
                     texts.append("".join(text[starts[a] : starts[a + n]] for a, n in zip(firsts[chosen], words[chosen])))
                 rows.append(at)
-        yield batch.iloc[rows].drop(columns=[c for c in batch if c.startswith("_mx_")]).assign(text=texts)
+        out = batch.select(names).take(pa.array(rows, pa.int64()))
+        yield out.set_column(place, names[place], pa.array(texts, pa.string()))

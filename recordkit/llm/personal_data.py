@@ -15,10 +15,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordkit.llm.batches import work_out
 from recordkit.llm.spans import Span, digest, outside, written
 from recordkit.workspace import materialize
 
@@ -185,26 +185,22 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
 
-    def proposed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text in map(lambda t: t or "", batch["text"]):
-                base = strict_spans(text)
-                loose = outside(sorted(loose_spans(text), key=lambda s: s[1]), base)
-                every = base + loose
-                ballots = ["".join("-0+"[v + 1] for v in votes(text, s, i < len(base))) for i, s in enumerate(every)]
-                rows.append([
-                    *(sum(s[0] == kind for s in base) for kind in KINDS), digest(base), written(base), written(loose),
-                    [f"{b} {shape_of(text, s)}" for b, s in zip(ballots, every)],
-                ])
-            names = [*(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "loose", "ballots"]
-            yield pd.DataFrame(rows, columns=names).assign(doc_id=batch["doc_id"].astype("Int64").to_numpy())
-
-    found = materialize(
-        documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(
-            proposed, f"doc_id long, {counts}, base_sha256 string, base string, loose string, ballots array<string>"
-        )
-    )
+    def proposed(texts: list[str | None]) -> list[tuple]:
+        rows = []
+        for text in map(lambda t: t or "", texts):
+            base = strict_spans(text)
+            loose = outside(sorted(loose_spans(text), key=lambda s: s[1]), base)
+            every = base + loose
+            ballots = ["".join("-0+"[v + 1] for v in votes(text, s, i < len(base))) for i, s in enumerate(every)]
+            rows.append([
+                *(sum(s[0] == kind for s in base) for kind in KINDS), digest(base), written(base), written(loose),
+                [f"{b} {shape_of(text, s)}" for b, s in zip(ballots, every)],
+            ])
+        return list(zip(*rows))
+
+    rows = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+    new = f"{counts}, base_sha256 string, base string, loose string, ballots array<string>"
+    found = materialize(work_out(rows, ["text"], new, lambda: proposed, drop=True))
     # One row for each combination of votes and shape; their number has a bound.
     seen = found.select(F.explode("ballots").alias("ballot")).groupBy("ballot").count().orderBy("ballot").collect()
     number = np.array([r["count"] for r in seen], dtype=float)
@@ -212,14 +208,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     true = reliabilities(patterns, number)[2] if seen else number
     classifier = SpanClassifier([r["ballot"].split(" ", 1)[1] for r in seen], true, number)
 
-    def decided(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            spans = []
-            for base, loose, ballots in zip(batch["base"], batch["loose"], batch["ballots"]):
-                strict, more = (x.split(",") if x else [] for x in (base, loose))
-                shapes = [b.split(" ", 1)[1] for b in ballots[len(strict) :]]
-                every = strict + [s for s, shape in zip(more, shapes) if classifier.is_personal(shape)]
-                spans.append(",".join(sorted(every, key=lambda s: (KINDS.index(s.split(":")[0]), int(s.split(":")[1])))))
-            yield batch.drop(columns=["base", "loose", "ballots"]).assign(doc_id=batch["doc_id"].astype("Int64"), spans=spans)
-
-    return found.mapInPandas(decided, f"doc_id long, {counts}, base_sha256 string, spans string")
+    def decided(*columns: list) -> list[list[str]]:
+        spans = []
+        for base, loose, ballots in zip(*columns):
+            strict, more = (x.split(",") if x else [] for x in (base, loose))
+            shapes = [b.split(" ", 1)[1] for b in ballots[len(strict) :]]
+            every = strict + [s for s, shape in zip(more, shapes) if classifier.is_personal(shape)]
+            spans.append(",".join(sorted(every, key=lambda s: (KINDS.index(s.split(":")[0]), int(s.split(":")[1])))))
+        return [spans]
+
+    return work_out(found, ["base", "loose", "ballots"], "spans string", lambda: decided, drop=True)

@@ -9,13 +9,13 @@ places, so a response is a sum of table rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+
+from recordkit.llm.batches import work_out
 
 #: Half a chunk in bytes: chunks start at every half and span two.
 HALF = 256
@@ -123,13 +123,12 @@ def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray, steps: int =
 def score_documents(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """The documents with ``score``, the probability of good quality (replacing a column of that name).
 
-    Whole texts are read, whatever their length; NULL counts as empty.
+    Whole texts are read, whatever their length; NULL counts as empty.  Repeated
+    rows each get the same score, and an empty table gives an empty result.
     """
-    rows = documents.drop("score")
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def begin() -> Callable[[list], list]:
         tables = network.pair_tables()
-        for batch in batches:
-            yield batch.assign(score=[network.score(text, tables) for text in batch["text"]])
+        return lambda texts: [[network.score(text, tables) for text in texts]]
 
-    return rows.mapInPandas(scored, StructType([*rows.schema, StructField("score", DoubleType())]))
+    return work_out(documents, ["text"], "score double", begin)

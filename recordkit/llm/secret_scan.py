@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from recordkit.llm.batches import work_out
 from recordkit.llm.spans import Span, digest, outside, written
 
 KINDS = ("assign", "access", "hex", "random")
@@ -131,20 +130,17 @@ def scan_documents(documents: DataFrame, ranks_file: str) -> DataFrame:
     """
     test = TokenEfficiency.from_file(ranks_file)
 
-    def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                base = known_forms(text or "")
-                every = sorted(base + outside(test.spans(text or ""), base), key=_order)
-                rows.append([*(sum(s[0] == kind for s in every) for kind in KINDS), digest(base), written(every)])
-            names = [*(f"n_{kind}" for kind in KINDS), "base_sha256", "spans"]
-            yield pd.DataFrame(rows, columns=names).assign(doc_id=batch["doc_id"].astype("Int64").to_numpy())
+    def scanned(texts: list[str | None]) -> list[tuple]:
+        rows = []
+        for text in texts:
+            base = known_forms(text or "")
+            every = sorted(base + outside(test.spans(text or ""), base), key=_order)
+            rows.append([*(sum(s[0] == kind for s in every) for kind in KINDS), digest(base), written(every)])
+        return list(zip(*rows))
 
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(
-        scanned, f"doc_id long, {counts}, base_sha256 string, spans string"
-    )
+    rows = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+    return work_out(rows, ["text"], f"{counts}, base_sha256 string, spans string", lambda: scanned, drop=True)
 
 
 def redact_documents(documents: DataFrame, ranks_file: str, mask: str = "[SECRET]") -> DataFrame:
@@ -162,8 +158,4 @@ def redact_documents(documents: DataFrame, ranks_file: str, mask: str = "[SECRET
                 at = end
         return "".join(parts) + text[at:]
 
-    def batches_redacted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(text=[redacted(text) for text in batch["text"]])
-
-    return documents.mapInPandas(batches_redacted, documents.schema)
+    return work_out(documents, ["text"], "text string", lambda: lambda texts: [[redacted(text) for text in texts]]).select(*documents.columns)

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordkit.llm.batches import work_out
 from recordkit.llm.words import word_runs
 from recordkit.operators.components import connected_components
 from recordkit.workspace import materialize
@@ -50,13 +51,11 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
     """(doc_id, text_hash, fingerprint) of every document; the fingerprint's 64 bits are kept in a signed long."""
 
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.array([fingerprint(text, shingle) for text in batch["text"]], dtype=np.uint64)
-            yield batch[["doc_id", "text_hash"]].assign(fingerprint=found.view(np.int64))
+    def found(texts: list[str | None]) -> list[np.ndarray]:
+        return [np.array([fingerprint(text, shingle) for text in texts], dtype=np.uint64).view(np.int64)]
 
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInPandas(of_batches, "doc_id long, text_hash long, fingerprint long")
+    return work_out(rows, ["text"], "fingerprint long", lambda: found, drop=True)
 
 
 def _filed(points: DataFrame, distance: int, segments: int) -> DataFrame:

@@ -26,6 +26,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -194,26 +195,26 @@ def write_tokens(
     """
     bits = max(1, int(vocabulary - 1).bit_length())
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = encoder(), TaskContext.get().partitionId()
         doc_ids, ids, total = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                doc_ids.append(None if doc_id is pd.NA else int(doc_id))
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+                doc_ids.append(doc_id)
                 ids.append(np.append(encode(text or ""), np.uint32(end_id)))
                 total += len(ids[-1])
                 if total >= record_ids:
-                    yield pd.DataFrame({"record": [write_record(doc_ids, ids, bits, part)]})
+                    yield pa.RecordBatch.from_pydict({"record": [write_record(doc_ids, ids, bits, part)]})
                     doc_ids, ids, total = [], [], 0
         if ids:
-            yield pd.DataFrame({"record": [write_record(doc_ids, ids, bits, part)]})
+            yield pa.RecordBatch.from_pydict({"record": [write_record(doc_ids, ids, bits, part)]})
 
     ordered = (
         documents.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", "text")
     )
-    ordered.mapInPandas(encoded, "record binary").select(F.col("record").cast("string")).write.text(path)
+    ordered.mapInArrow(encoded, "record binary").select(F.col("record").cast("string")).write.text(path)
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:

@@ -10,13 +10,13 @@ next to words of reporting count apart from open abuse.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from heapq import nsmallest
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+
+from recordkit.llm.batches import work_out
 
 MARKS = "\"'`´‘’‚‛“”„«»‹›.,;:!?¡¿()[]{}<>*#$%&|~^_=+/\\…–—-"
 _QUOTES = "\"“”„«»‹›"
@@ -173,21 +173,29 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-self.features(text) @ self.weights)))
 
 
-def without_copies(texts: list[str]) -> np.ndarray:
-    """Places of texts that don't share their least long word, by hash, with an earlier one.
+def without_copies(texts: list[str], labels: np.ndarray, sketch: int = 16, alike: float = 0.7) -> np.ndarray:
+    """Places of texts that are no near copies of an earlier one with the same label.
 
-    Near copies nearly always share it, and would pass for many witnesses of the same words.
+    Near copies would pass for many witnesses of the same words.  Texts are
+    compared by the ``sketch`` least hashes of their three-word shingles, of
+    which copies share at least the part ``alike``.
     """
-    first: dict[int, int] = {}
-    for i, text in enumerate(texts):
-        long_words = [crc32(w.encode("utf-8", "surrogatepass")) for w in set(text.lower().split()) if len(w) > 7]
-        first.setdefault(min(long_words, default=-1 - i), i)
-    return np.array(sorted(first.values()), dtype=int)
+    kept: list[int] = []
+    holders: dict[tuple[int, int], list[int]] = {}
+    for i, (text, label) in enumerate(zip(texts, labels)):
+        words = text.encode("utf-8", "surrogatepass").lower().split()
+        least = nsmallest(sketch, {crc32(b" ".join(words[j : j + 3])) for j in range(max(1, len(words) - 2))})
+        shared = Counter(k for h in least for k in holders.get((label, h), ()))
+        if not shared or max(shared.values()) < alike * len(least):
+            kept.append(i)
+            for h in least:
+                holders.setdefault((label, h), []).append(i)
+    return np.array(kept, dtype=int)
 
 
 def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     """Learn the lexicon from all texts and the weights from lexicons that did not see the text at hand."""
-    single = without_copies(texts)
+    single = without_copies(texts, labels)
     texts, labels, weights = [texts[i] for i in single], labels[single], weights[single] / (weights.mean() if len(weights) else 1)
     half = np.arange(len(texts)) % 2
     features = np.zeros((len(texts), 5))
@@ -211,12 +219,7 @@ def fit(texts: list[str], labels: np.ndarray, weights: np.ndarray) -> ToxicityMo
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents with ``score``, the probability that a text is toxic (replacing a column of that name).
 
-    Whole texts are read, whatever their length; NULL counts as empty.
+    Whole texts are read, whatever their length; NULL counts as empty.  Repeated
+    rows each get the same score, and an empty table gives an empty result.
     """
-    rows = documents.drop("score")
-
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(score=[model.score(text) for text in batch["text"]])
-
-    return rows.mapInPandas(scored, StructType([*rows.schema, StructField("score", DoubleType())]))
+    return work_out(documents, ["text"], "score double", lambda: lambda texts: [[model.score(text) for text in texts]])
