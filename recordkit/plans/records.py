@@ -12,6 +12,9 @@ from recordkit.sources.json_records import job_json, profile_json, write_json_li
 from recordkit.sources.tables import load
 from recordkit.workspace import new_location
 
+#: Fields that the older store has too, by their current names.
+COMPARED_FIELDS = ["employee_username", "employee_exp", "employee_skills", "employee_mobile_number", "employee_email"]
+
 
 def profile_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every profile as one JSON object per line; return (employee_id, json)."""
@@ -27,6 +30,23 @@ def job_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select(F.get_json_object("value", "$.id").cast("long").alias("id"), F.col("value").alias("json"))
 
 
+def legacy_profile_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which profiles an export from the older store has lost, gained or changed, and in which fields."""
+    old = load(spark, tables_dir, "legacy_profiles").withColumnRenamed("employee_phone", "employee_mobile_number")
+    old = old.withColumn("employee_exp", F.when(F.col("employee_exp") >= 0, F.col("employee_exp").cast("string")))
+    # Numbers of any length compare by their digits, without the zeros before them.
+    digits = F.when(F.col("employee_exp").rlike(r"^[0-9]+\z"), F.regexp_replace("employee_exp", "^0+(?=[0-9])", ""))
+    new = load(spark, tables_dir, "profiles").withColumn("employee_exp", digits)
+    sides = [side.select("employee_id", F.struct(*COMPARED_FIELDS).alias(name)) for side, name in ((old, "old"), (new, "new"))]
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in COMPARED_FIELDS)))
+    status = (
+        F.when(F.col("new").isNull(), "gone").when(F.col("old").isNull(), "new").when(F.size("differing") > 0, "changed").otherwise("same")
+    )
+    both = sides[0].join(sides[1], "employee_id", "full").withColumn("differing", differing).withColumn("status", status)
+    fields = F.when(F.col("status") == "changed", F.col("differing")).otherwise(F.array().cast("array<string>"))
+    return both.select("employee_id", "status", fields.alias("changed_fields"))
+
+
 def legacy_profile_upgrade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy export with every current profile column present."""
     return evolve_schema(load(spark, tables_dir, "legacy_profiles"), PROFILE_SCHEMA)
@@ -54,3 +74,22 @@ PAYLOAD_VALIDATION_REPORT_SQL = f"""SELECT seq,
         AND employee_maritalStatus NOT IN ('Single', 'Married', 'Single Mother', 'Single Father')
     THEN ['employee_maritalStatus'] ELSE CAST([] AS VARCHAR[]) END AS warnings
 FROM changes"""
+
+_FIELD_PAIRS = {
+    "employee_username": ("l.employee_username", "p.employee_username"),
+    "employee_exp": (
+        "CASE WHEN l.employee_exp >= 0 THEN CAST(l.employee_exp AS VARCHAR) END",
+        "CASE WHEN regexp_full_match(p.employee_exp, '[0-9]+') THEN coalesce(nullif(ltrim(p.employee_exp, '0'), ''), '0') END",
+    ),
+    "employee_skills": ("l.employee_skills", "p.employee_skills"),
+    "employee_mobile_number": ("l.employee_phone", "p.employee_mobile_number"),
+    "employee_email": ("l.employee_email", "p.employee_email"),
+}
+_DIFFERING = ", ".join(f"CASE WHEN {a} IS DISTINCT FROM {b} THEN '{c}' END" for c, (a, b) in _FIELD_PAIRS.items())
+
+LEGACY_PROFILE_RECONCILE_SQL = f"""SELECT employee_id,
+  CASE WHEN here IS NULL THEN 'gone' WHEN there IS NULL THEN 'new' WHEN len(differing) > 0 THEN 'changed' ELSE 'same' END AS status,
+  CASE WHEN here IS NULL OR there IS NULL THEN [] ELSE differing END AS changed_fields
+FROM (SELECT coalesce(l.employee_id, p.employee_id) AS employee_id, p.employee_id AS here, l.employee_id AS there,
+    list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) AS differing
+  FROM legacy_profiles l FULL JOIN profiles p ON l.employee_id = p.employee_id) r"""
