@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import random
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordkit.functions.text import email_key
@@ -73,70 +71,73 @@ def _normalised_name_address(profiles: DataFrame) -> DataFrame:
     return profiles.select(KEY, squeezed.alias("s"))
 
 
-def shingles(s) -> F.Column:
+def shingles(s) -> Column:
     """The distinct 3-character substrings of a string."""
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(s) - F.lit(2)), lambda i: F.substring(s, i, 3)))
 
 
-# MinHash family h_j(x) = (a_j * x + b_j) mod p over 32-bit shingle hashes,
-# with p the Mersenne prime 2^31 - 1 so every product fits in a long.
-_PRIME = 2_147_483_647
-
+def _digits(n) -> Column:
+    """How many binary digits a whole number has."""
+    return F.length(F.bin(n))
 
-def _hash_coefficients(n: int, seed: int = 20240607) -> list[tuple[int, int]]:
-    rng = random.Random(seed)
-    return [(rng.randrange(1, _PRIME), rng.randrange(0, _PRIME)) for _ in range(n)]
 
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (ta < tb) of texts (tid, s) whose shingle sets may have Jaccard >= threshold; no such pair is missing.
 
-def near_duplicates(
-    profiles: DataFrame, threshold: float = 0.9, bands: int = 12, rows_per_band: int = 6
-) -> DataFrame:
-    """Pairs (id_a < id_b) whose name-and-address shingle sets have Jaccard >= threshold.
+    Two such sets of a and b shingles differ in at most (1 - threshold) / (1 + threshold) * (a + b)
+    of them.  With all shingles dealt to one part more than that, the sets agree on a whole part, and
+    parts are what they are joined on.  The number of parts follows from the binary digits of a set's
+    size; a set that may match larger ones with more digits is dealt to their parts too.
 
-    Exact copies of the normalised text are grouped first; distinct texts are
-    paired by MinHash banding (each band a join key, so only texts agreeing
-    on a whole band meet), and every candidate is verified by its exact
-    Jaccard index, so no pair below the threshold is reported.  With 12 bands
-    of 6 hashes, a pair at 0.9 is a candidate with probability above 0.999.
-    The signature is one grouped aggregate of code-generated minimums.
+    Of the 64 bits of ``odd``, each tells whether an odd number of shingles falls on it.  A shingle that
+    only one of two sets has flips one bit, so too many different bits rule a pair out within the join.
     """
-    text = _normalised_name_address(profiles).filter(F.length("s") >= 3)
-    texts = materialize(text.select("s").distinct().withColumn("tid", F.xxhash64("s")).withColumn("sh", shingles(F.col("s"))))
-    coefficients = _hash_coefficients(bands * rows_per_band)
-    exploded = texts.select("tid", F.explode("sh").alias("g")).select(
-        "tid", F.pmod(F.hash("g").cast("long"), F.lit(_PRIME)).alias("x")
+    differing = (1 - threshold) / (1 + threshold)
+
+    def most(sizes: Column) -> Column:
+        # A little more than the limit, so that rounding loses no pair.
+        return F.floor(F.lit(differing) * sizes + F.lit(1e-6)).cast("int")
+
+    bits = F.aggregate(
+        "hashes", F.lit(0).cast("long"), lambda odd, h: odd.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int")))
     )
-    minimums = [
-        F.min(F.pmod(F.lit(a) * F.col("x") + F.lit(b), F.lit(_PRIME))).alias(f"m{j}") for j, (a, b) in enumerate(coefficients)
-    ]
-    signatures = exploded.groupBy("tid").agg(*minimums)
-    band_keys = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("band"),
-                F.xxhash64(*[F.col(f"m{i * rows_per_band + r}") for r in range(rows_per_band)]).alias("h"),
-            )
-            for i in range(bands)
-        ]
+    hashed = texts.select("tid", F.array_sort(F.transform(shingles(F.col("s")), lambda shingle: F.xxhash64(shingle))).alias("hashes")).select(
+        "tid", "hashes", F.coalesce(F.size("hashes"), F.lit(0)).alias("n"), F.coalesce(bits, F.lit(0)).alias("odd")
     )
-    banded = signatures.select("tid", F.inline(band_keys))
-    cand = (
-        banded.alias("a")
-        .join(banded.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.h") == F.col("b.h")) & (F.col("a.tid") < F.col("b.tid")))
-        .select(F.col("a.tid").alias("ta"), F.col("b.tid").alias("tb"))
-        .distinct()
+    largest = F.floor(F.col("n") / F.lit(threshold) + F.lit(1e-6)).cast("long")
+    # Nothing here is NULL or empty; said so with coalesce and explode_outer, Spark does not work out all shingles to test it.
+    dealt = (
+        hashed.withColumn("digits", F.explode_outer(F.sequence(_digits("n"), _digits(largest))))
+        .withColumn("parts", most(F.lit(2) * (F.pow(F.lit(2), "digits") - F.lit(1))) + F.lit(1))
+        .withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - F.lit(1))))
     )
-    sh = texts.select("tid", "sh")
+    # The low bits chose the place in ``odd``; the parts are dealt by others.
+    inside = F.filter("hashes", lambda h: F.pmod(F.shiftright(h, 8), F.col("parts")) == F.col("part"))
+    keyed = dealt.select("tid", "n", "odd", F.xxhash64("digits", "part", inside).alias("key"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    near = F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= most(F.col("a.n") + F.col("b.n"))
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.tid") < F.col("b.tid")) & near)
+    return met.select(F.col("a.tid").alias("ta"), F.col("b.tid").alias("tb")).distinct()
+
+
+def near_duplicates(profiles: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Pairs (id_a < id_b) whose name-and-address shingle sets have Jaccard >= threshold.
+
+    Exact copies of the normalised text are grouped first.  Distinct texts are
+    paired by ``similar_texts``, which misses no pair, and every pair is
+    verified by its exact Jaccard index, so none below the threshold is reported.
+    """
+    members = _normalised_name_address(profiles).filter(F.length("s") >= 3).withColumn("tid", F.xxhash64("s"))
+    texts = members.select("tid", "s").distinct()
+    members = members.select(KEY, "tid")
+    sa, sb = shingles(F.col("sa")), shingles(F.col("sb"))
     verified = (
-        cand.join(sh.withColumnRenamed("tid", "ta").withColumnRenamed("sh", "sa"), "ta")
-        .join(sh.withColumnRenamed("tid", "tb").withColumnRenamed("sh", "sb"), "tb")
-        .withColumn(
-            "sim", F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-        )
-        .filter(F.col("sim") >= F.lit(threshold))
+        materialize(similar_texts(texts, threshold))
+        .join(texts.toDF("ta", "sa"), "ta")
+        .join(texts.toDF("tb", "sb"), "tb")
+        .filter(F.size(F.array_intersect(sa, sb)) / F.size(F.array_union(sa, sb)) >= F.lit(threshold))
         .select("ta", "tb")
     )
-    members = text.select(KEY, F.xxhash64("s").alias("tid"))
     across = (
         verified.join(members.withColumnRenamed("tid", "ta").withColumnRenamed(KEY, "x"), "ta")
         .join(members.withColumnRenamed("tid", "tb").withColumnRenamed(KEY, "y"), "tb")

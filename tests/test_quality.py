@@ -6,7 +6,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from recordkit.operators.quality import distinct_email_estimate, hot_emails, identity_clusters, near_duplicates
+from recordkit.operators.quality import distinct_email_estimate, hot_emails, identity_clusters, near_duplicates, similar_texts
 from recordkit.sources.tables import load
 
 
@@ -85,6 +85,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == expected and (1, 3) in got
 
 
+def test_similar_texts_miss_no_pair_and_bring_few_others(spark):
+    # Made-up people of one street: most of them share more than half of their text.
+    streets = ["Meadow Close, Northbridge", "Meadow Lane, Northbridge"]
+    texts = [f"person{i * 7919 % 1000} {i % 40} {streets[i % 2]}{'.' * (i % 3)}".lower() for i in range(400)]
+    texts += [text + end for text in texts[:50] for end in ("x", " no. 1, second floor")]
+    table = spark.createDataFrame(list(enumerate(texts)), "tid long, s string")
+    for threshold in (0.9, 0.7):
+        expected = {(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if _jaccard(texts[a], texts[b]) >= threshold}
+        got = {(r["ta"], r["tb"]) for r in similar_texts(table, threshold).collect()}
+        assert expected and expected <= got
+        assert len(got) < len(texts) ** 2 / 8 if threshold == 0.9 else True
+
+
 def test_estimates(spark, small):
     profiles = load(spark, small, "profiles")
     exact = profiles.select(F.lower("employee_email")).filter(F.col("lower(employee_email)").isNotNull()).distinct().count()
