@@ -191,3 +191,18 @@ def test_a_crowded_address_is_answered_by_many_tasks(spark, tmp_path):
     assert got.count() == 2001 and got.filter("request_id = 2").first()["employee_id"] == 1
     sizes = got.filter("request_id = 1").groupBy(F.input_file_name()).count().collect()
     assert len(sizes) > 3 and max(r["count"] for r in sizes) < 1000
+
+
+def test_many_requests_for_one_address_are_answered_by_many_tasks(spark, tmp_path):
+    from recordkit.streaming.lookups import stream_lookups
+
+    # The desk has a small share of the profiles, but each of its many requests finds all of them.
+    desk = F.when(F.col("id") % 20 == 0, F.lit("desk@example.com")).otherwise(F.concat("id", F.lit("@example.com")))
+    profiles = spark.range(20_000).select(F.col("id").alias("employee_id"), desk.alias("employee_email"))
+    spark.range(300).select(F.col("id").alias("request_id"), F.lit("Desk@example.com").alias("key_email")).write.parquet(str(tmp_path / "in"))
+    stream = read_stream(spark, str(tmp_path / "in"), "request_id long, key_email string")
+    stream_lookups(stream, profiles, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert got.count() == got.distinct().count() == 300_000
+    sizes = got.groupBy(F.input_file_name()).count().collect()
+    assert len(sizes) > 3 and max(r["count"] for r in sizes) < 150_000
