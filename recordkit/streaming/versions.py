@@ -72,8 +72,8 @@ class VersionedTable:
         return marks.orderBy(F.col("batch_id").desc()).limit(1).first()
 
     def _ranges(self, mark) -> dict[int, str]:
-        """The folder of each key range of a version."""
-        return dict(map(tuple, self.spark.read.schema(RANGES_SCHEMA).parquet(mark["ranges_path"]).collect()))
+        """The folder of each key range of a version, in order."""
+        return dict(sorted(map(tuple, self.spark.read.schema(RANGES_SCHEMA).parquet(mark["ranges_path"]).collect())))
 
     def commit(
         self, batch_id: int, table: DataFrame, outcomes: DataFrame | None, high_water: int, changed: DataFrame | None = None
