@@ -134,3 +134,27 @@ def test_requests_with_longer_terms_meet_only_rows_that_share_a_piece(spark):
             hay = "  ".join([(name or "").strip(), "", f"P{key}"]).lower()
             expected += [(i, key)] if all(t in hay for t in terms) else []
     assert sorted((r["request_id"], r["row_key"]) for r in found.collect()) == expected
+
+
+def test_pages_of_one_view_share_its_search(spark):
+    """Shallow and deep pages in both directions, with few searches and with many."""
+    names = [f"ada {i % 7}" if i % 2 else None for i in range(60)]
+    table = [(i, n, f"{59 - i}", "") for i, n in enumerate(names)]
+    listing_rows = {"profiles": spark.createDataFrame(table, "employee_id long, employee_username string, employee_email string, employee_pan string")}
+    asked = [(text, column, desc, page, 4) for text in ("", "ADA  ada", "ada") for column in (None, "employee_email") for desc in (None, True) for page in range(4)]
+    asked.append(("ada", None, False, 0, -1))
+    requests = spark.createDataFrame(
+        [(i, "profiles", *request) for i, request in enumerate(asked)],
+        "request_id long, listing string, search_text string, order_column string, descending boolean, page long, page_size long",
+    )
+    expected = []
+    for i, (text, column, desc, page, size) in enumerate(asked):
+        found = [r for r in table if not text or r[1]]
+        found.sort(key=(lambda r: int(r[2])) if column else (lambda r: r[1] or ""), reverse=bool(desc))
+        first, last = (page * size, (page + 1) * size) if size > 0 else (0, len(found))
+        expected += [(i, at + 1, r[0]) for at, r in enumerate(found) if first <= at < last]
+    for ways in ({}, {"few": 0}, {"broadcast_requests": 20}):
+        pages = LR.listing_request_pages(requests, listing_rows, top_k=10, **ways)
+        assert sorted(map(tuple, pages.collect())) == expected
+    views = LR._by_view(LR._with_defaults(requests), "_column", "_desc")
+    assert views.select("_view").distinct().count() == 8
