@@ -35,6 +35,8 @@ MARK_SCHEMA = StructType(
 
 
 RANGES_SCHEMA = "key_range bigint, folder string"
+#: How many tasks may share the writing of one key range.
+WRITERS_PER_RANGE = 16
 
 
 class VersionedTable:
@@ -95,7 +97,8 @@ class VersionedTable:
             within = [F.col(self.key).between(r * self.range_keys, (r + 1) * self.range_keys - 1) for r in touched]
             table = table.filter(reduce(Column.__or__, within, F.lit(False)))
         folder = os.path.join(self.root, "tables", f"batch={batch_id}", attempt)
-        table.select("*", in_range).repartition("key_range").write.partitionBy("key_range").parquet(folder)
+        writer = F.pmod(F.xxhash64(self.key), F.lit(WRITERS_PER_RANGE))
+        table.select("*", in_range).repartition("key_range", writer).write.partitionBy("key_range").parquet(folder)
         if last is None or touched:
             written = self.spark.read.schema(table.schema.add("key_range", "long")).parquet(folder).select("key_range").distinct()
             ranges |= {r[0]: os.path.join(folder, f"key_range={r[0]}") for r in written.collect()}

@@ -143,6 +143,20 @@ def test_a_batch_writes_only_the_ranges_that_it_changes(spark):
     assert versions.table(schema).count() == 0
 
 
+def test_a_wide_range_is_written_by_many_tasks(spark):
+    versions = VersionedTable(spark, tempfile.mkdtemp(prefix="wide-"))
+    # Small parts stay apart, as they would in a large table.
+    apart = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(apart)
+    spark.conf.set(apart, "false")
+    try:
+        versions.commit(0, spark.range(5000).withColumnRenamed("id", "employee_id"), None, 5000)
+    finally:
+        spark.conf.set(apart, before)
+    written = versions.table("employee_id bigint").groupBy(F.input_file_name()).count().collect()
+    assert len(written) > 3 and sum(r["count"] for r in written) == 5000
+
+
 def test_lookup_stream_restart_answers_each_request_once(spark, small):
     from recordkit.schemas import LOOKUP_SCHEMA
     from recordkit.streaming.lookups import stream_lookups
